@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.plans import gold, silver
+from basketlake.plans import analytics, gold, silver
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import create_or_load, overwrite_partitions, overwrite_table, read_table
 
@@ -50,9 +50,10 @@ class Silver:
     def order_items(self) -> DataFrame:
         return silver.silver_order_items(self._b("order_item_loads"))
 
-    def fact(self) -> DataFrame:
+    def fact(self, order_cols: tuple[str, ...] = (),
+             item_cols: tuple[str, ...] = ()) -> DataFrame:
         return gold.order_fact(self.order_items, self.orders, self.products,
-                               self.departments, self.aisles)
+                               self.departments, self.aisles, order_cols, item_cols)
 
 
 # Silver loads into an empty store --------------------------------------------------
@@ -133,3 +134,109 @@ def basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_gold(spark, gold.user_order_counts(_stored_fact(spark, tables_dir)),
                         "user_order_counts")
+
+
+# Analyses ----------------------------------------------------------------------------
+
+def reorder_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.reorder_rate_by_department(Silver(spark, tables_dir).fact())
+
+
+def reorder_rate_by_aisle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.reorder_rate_by_aisle(Silver(spark, tables_dir).fact())
+
+
+def top_products_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_products_per_department(Silver(spark, tables_dir).fact())
+
+
+def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sales_rollup(Silver(spark, tables_dir).fact())
+
+
+def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.demand_heatmap(Silver(spark, tables_dir).fact())
+
+
+def department_demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.department_demand_by_hour(Silver(spark, tables_dir).fact())
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.reorder_rate_by_cart_position(Silver(spark, tables_dir).order_items)
+
+
+def first_vs_repeat_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order",))
+    return analytics.first_vs_repeat_baskets(fact)
+
+
+def days_between_orders_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.days_between_orders_histogram(Silver(spark, tables_dir).orders)
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(gold.basket_sizes(Silver(spark, tables_dir).fact()))
+
+
+def user_order_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.user_order_cadence(Silver(spark, tables_dir).orders)
+
+
+def user_order_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.user_order_timeline(Silver(spark, tables_dir).orders)
+
+
+def user_product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = Silver(spark, tables_dir).fact(order_cols=("order_number",),
+                                          item_cols=("cart_position",))
+    return analytics.user_product_stats(fact)
+
+
+def user_favorite_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.user_favorite_products(Silver(spark, tables_dir).fact())
+
+
+def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Silver(spark, tables_dir)
+    return analytics.unsold_products(s.products, s.fact())
+
+
+def product_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Silver(spark, tables_dir)
+    return analytics.product_lifecycle(s._b("product_loads"), s.order_items)
+
+
+def eval_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Silver(spark, tables_dir)
+    return analytics.eval_set_summary(s.orders, s.order_items)
+
+
+def department_basket_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.department_basket_share(Silver(spark, tables_dir).fact())
+
+
+def hourly_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_reorder_rate(Silver(spark, tables_dir).fact())
+
+
+def order_number_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.order_number_survival(Silver(spark, tables_dir).orders)
+
+
+def peak_hour_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.peak_hour_per_weekday(gold.demand_by_time(Silver(spark, tables_dir).fact()))
+
+
+def product_sales_by_load_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_sales_by_load_week(Silver(spark, tables_dir).order_items)
+
+
+def invalid_product_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rejected product rows to a quarantine table and return it."""
+    rejected = silver.invalid_product_quarantine(bronze(spark, tables_dir, "product_loads"))
+    return _stored_gold(spark, rejected, "product_quarantine")
+
+
+def product_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver.product_change_history(bronze(spark, tables_dir, "product_loads"))

@@ -30,13 +30,22 @@ def product_dimension(products: DataFrame, departments: DataFrame,
 
 
 def order_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
-               departments: DataFrame, aisles: DataFrame) -> DataFrame:
+               departments: DataFrame, aisles: DataFrame,
+               order_cols: tuple[str, ...] = (), item_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per silver order line that reaches an order, a product, and that
-    product's department and aisle; everything else is dropped."""
+    product's department and aisle; everything else is dropped.
+
+    ``order_cols`` and ``item_cols`` carry further silver columns (such as
+    ``is_first_order`` or ``cart_position``) through the same joins, for analyses
+    that would otherwise join the fact back to silver on its keys.
+    """
     dim = broadcast_if_small(product_dimension(products, departments, aisles))
-    lines = items.select("order_id", "product_id", "reordered").join(dim, "product_id", "inner")
-    heads = orders.select("order_id", "user_id", "hour_of_day", "day_of_week", "day_name")
-    return lines.join(heads, "order_id", "inner").select(*FACT_COLUMNS)
+    lines = (items.select("order_id", "product_id", "reordered", *item_cols)
+                  .join(dim, "product_id", "inner"))
+    heads = orders.select("order_id", "user_id", "hour_of_day", "day_of_week", "day_name",
+                          *order_cols)
+    return (lines.join(heads, "order_id", "inner")
+                 .select(*FACT_COLUMNS, *order_cols, *item_cols))
 
 
 def product_sales(fact: DataFrame) -> DataFrame:
