@@ -8,11 +8,17 @@ overwrite) write into a fresh run folder below the shared work folder (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlake.plans import analytics, gold, silver
+from basketlake.operators.loads import append_new_keys
+from basketlake.plans import analytics, audit, gold, silver
 from basketlake.session import new_run_dir
-from basketlake.sources.tables import create_or_load, overwrite_partitions, overwrite_table, read_table
+from basketlake.sources.tables import (
+    append_table, create_or_load, overwrite_partitions, overwrite_table, read_table,
+)
 
 
 def bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -240,3 +246,192 @@ def invalid_product_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 def product_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.product_change_history(bronze(spark, tables_dir, "product_loads"))
+
+
+# Incremental loads against a stored table ---------------------------------------------
+
+def _before(df: DataFrame, day: str) -> DataFrame:
+    return df.filter(F.col("load_date") < F.lit(day).cast("date"))
+
+
+def _on_or_after(df: DataFrame, day: str) -> DataFrame:
+    return df.filter(F.col("load_date") >= F.lit(day).cast("date"))
+
+
+def _on(df: DataFrame, day: str) -> DataFrame:
+    return df.filter(F.col("load_date") == F.lit(day).cast("date"))
+
+
+def aisle_upsert_null_safe(spark: SparkSession, tables_dir: str,
+                           batch_from: str = "2026-06-01") -> DataFrame:
+    """Store silver aisles built from loads before ``batch_from``, then merge the
+    aisles built from the later loads with a null-safe change test."""
+    loads = bronze(spark, tables_dir, "aisle_loads")
+    path = f"{new_run_dir(spark, 'silver')}/silver_aisles"
+    create_or_load(spark, silver.silver_aisles(_before(loads, batch_from)), path,
+                   "upsert_changed", keys=["aisle_id"], cols=["aisle_name"])
+    return create_or_load(spark, silver.silver_aisles(_on_or_after(loads, batch_from)), path,
+                          "upsert_changed", keys=["aisle_id"], cols=["aisle_name"],
+                          null_safe=True)
+
+
+def orders_dynamic_partition_overwrite(spark: SparkSession, tables_dir: str,
+                                       batch_date: str = "2026-06-29") -> DataFrame:
+    """Store silver orders of the loads before ``batch_date`` partitioned by load
+    date, then write the orders of that one load replacing only its partition."""
+    loads = bronze(spark, tables_dir, "order_loads")
+    path = f"{new_run_dir(spark, 'silver')}/silver_orders"
+    overwrite_partitions(silver.silver_orders(_before(loads, batch_date)), path, "load_date",
+                         dynamic=False)
+    overwrite_partitions(silver.silver_orders(_on(loads, batch_date)), path, "load_date",
+                         dynamic=True)
+    return read_table(spark, path).select(*silver_orders_columns())
+
+
+def product_upsert_batch(spark: SparkSession, tables_dir: str,
+                         batch_date: str = "2026-06-29") -> DataFrame:
+    """Store silver products of the loads before ``batch_date``, then merge that
+    load's products in: matched rows replaced in full, new ones inserted."""
+    loads = bronze(spark, tables_dir, "product_loads")
+    path = f"{new_run_dir(spark, 'silver')}/silver_products"
+    create_or_load(spark, silver.silver_products(_before(loads, batch_date)), path,
+                   "upsert_all", keys=["product_id"])
+    return create_or_load(spark, silver.silver_products(_on(loads, batch_date)), path,
+                          "upsert_all", keys=["product_id"])
+
+
+def order_items_new_keys(spark: SparkSession, tables_dir: str,
+                         batch_date: str = "2026-06-29") -> DataFrame:
+    """Insert-only load of one batch of order lines into the stored silver items.
+
+    The rows to add are written to a batch table first and appended from there, so
+    the returned rows are exactly the ones appended, and a rerun of the anti-join
+    against the grown table finds nothing left to add.
+    """
+    loads = bronze(spark, tables_dir, "order_item_loads")
+    run = new_run_dir(spark, "silver")
+    path = f"{run}/silver_order_items"
+    create_or_load(spark, silver.silver_order_items(_before(loads, batch_date)), path,
+                   "append_new_keys", keys=["order_id", "product_id"])
+    batch = (_on(loads, batch_date)
+             .withColumnRenamed("add_to_cart_order", "cart_position")
+             .select("order_id", "product_id", "cart_position", "reordered", "load_date"))
+    rows = append_new_keys(read_table(spark, path), batch, ["order_id", "product_id"],
+                           ["cart_position", "reordered"])
+    overwrite_table(rows, f"{run}/appended_batch")
+    appended = read_table(spark, f"{run}/appended_batch")
+    append_table(appended, path)
+    return appended
+
+
+# Audits and profiles --------------------------------------------------------------------
+
+BRONZE_NAMES = ["aisle_loads", "department_loads", "product_loads", "order_loads",
+                "order_item_loads"]
+
+
+def bronze_profile_report(spark: SparkSession, tables_dir: str,
+                          run_at: str | None = None) -> DataFrame:
+    """Profile every bronze table, stamped with ``run_at`` (now, in UTC, if not given),
+    and store the report in its own folder, outside every table folder."""
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+    parts = [audit.profile_table(bronze(spark, tables_dir, t), t, "bronze", run_at)
+             for t in BRONZE_NAMES]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return _stored_gold(spark, report, "bronze_profile_report")
+
+
+def describe_columns(spark: SparkSession, tables_dir: str, table: str = "order_loads") -> DataFrame:
+    return audit.describe_columns(bronze(spark, tables_dir, table))
+
+
+def load_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.load_batch_counts({t: bronze(spark, tables_dir, t) for t in BRONZE_NAMES})
+
+
+def order_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.order_validation_report(bronze(spark, tables_dir, "order_loads"))
+
+
+def conflicting_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.conflicting_versions_report(bronze(spark, tables_dir, "order_loads"))
+
+
+def late_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.late_item_report(bronze(spark, tables_dir, "order_item_loads"),
+                                  bronze(spark, tables_dir, "order_loads"))
+
+
+def orphan_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Silver(spark, tables_dir)
+    return audit.orphan_item_report(s.order_items, s.orders, s.products, s.departments,
+                                    s.aisles)
+
+
+def dictionary_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Silver(spark, tables_dir)
+    tables = {"silver_aisles": s.aisles, "silver_departments": s.departments,
+              "silver_products": s.products, "silver_orders": s.orders,
+              "silver_order_items": s.order_items}
+    return audit.dictionary_conformance(spark, bronze(spark, tables_dir, "column_dictionary"),
+                                        tables)
+
+
+def bronze_compaction(spark: SparkSession, tables_dir: str,
+                      table: str = "order_item_loads") -> DataFrame:
+    """Rewrite a bronze table without exact repeated rows into a new folder of the
+    run (the landed input is never modified) and return it."""
+    return _stored_gold(spark, bronze(spark, tables_dir, table).dropDuplicates(),
+                        f"{table}_compacted")
+
+
+def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = _stored_fact(spark, tables_dir)
+    return audit.reconciliation_checks(fact, gold.product_sales(fact), gold.demand_by_time(fact),
+                                       gold.basket_sizes(fact), gold.user_order_counts(fact))
+
+
+# Reference SQL (DuckDB) for the incremental loads: the silver definitions applied to
+# the loads before and from the batch date, then merged as each strategy defines.
+def _renamed(cte: str, old: str, new: str) -> str:
+    return cte.replace(f"{old} AS (", f"{new} AS (", 1).replace(f"FROM {old})", f"FROM {new})")
+
+
+AISLE_UPSERT_NULL_SAFE_SQL = f"""WITH
+{_renamed(silver.SILVER_AISLES_CTE.replace("FROM aisle_loads", "FROM (SELECT * FROM aisle_loads WHERE load_date < DATE '2026-06-01') x"), "silver_aisles", "t")},
+{_renamed(silver.SILVER_AISLES_CTE.replace("FROM aisle_loads", "FROM (SELECT * FROM aisle_loads WHERE load_date >= DATE '2026-06-01') x"), "silver_aisles", "s")}
+SELECT * FROM s UNION ALL SELECT * FROM t WHERE aisle_id NOT IN (SELECT aisle_id FROM s)"""
+
+PRODUCT_UPSERT_BATCH_SQL = f"""WITH
+{silver.SILVER_PRODUCTS_CTE.replace("FROM product_loads", "FROM (SELECT * FROM product_loads WHERE load_date < DATE '2026-06-29') x").replace("valid_products", "tv").replace("silver_products AS", "t AS")},
+{silver.SILVER_PRODUCTS_CTE.replace("FROM product_loads", "FROM (SELECT * FROM product_loads WHERE load_date = DATE '2026-06-29') x").replace("valid_products", "sv").replace("silver_products AS", "s AS")}
+SELECT * FROM s UNION ALL SELECT * FROM t WHERE product_id NOT IN (SELECT product_id FROM s)"""
+
+ORDERS_DYNAMIC_PARTITION_OVERWRITE_SQL = f"""WITH
+{silver.SILVER_ORDERS_CTE.replace("FROM order_loads", "FROM (SELECT * FROM order_loads WHERE load_date < DATE '2026-06-29') x").replace("silver_orders AS", "t AS")},
+{silver.SILVER_ORDERS_CTE.replace("FROM order_loads", "FROM (SELECT * FROM order_loads WHERE load_date = DATE '2026-06-29') x").replace("silver_orders AS", "s AS")}
+SELECT * FROM t WHERE load_date <> DATE '2026-06-29' UNION ALL SELECT * FROM s"""
+
+ORDER_ITEMS_NEW_KEYS_SQL = f"""WITH
+{silver.SILVER_ORDER_ITEMS_CTE.replace("FROM order_item_loads", "FROM (SELECT * FROM order_item_loads WHERE load_date < DATE '2026-06-29') x").replace("silver_order_items AS", "t AS")},
+b AS (SELECT order_id, product_id, add_to_cart_order AS cart_position, reordered, load_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, product_id
+    ORDER BY add_to_cart_order ASC NULLS LAST, reordered ASC NULLS LAST) AS rn
+  FROM order_item_loads WHERE load_date = DATE '2026-06-29'
+    AND order_id IS NOT NULL AND product_id IS NOT NULL) WHERE rn = 1)
+SELECT * FROM b WHERE NOT EXISTS (
+  SELECT 1 FROM t WHERE t.order_id = b.order_id AND t.product_id = b.product_id)"""
+
+GOLD_RECONCILIATION_SQL = f"""WITH {gold.ORDER_FACT_CTES},
+n AS (SELECT count(*)::BIGINT AS rows, count(DISTINCT order_id)::BIGINT AS orders FROM order_fact),
+b AS (SELECT order_id, count(*) AS c FROM order_fact GROUP BY 1),
+u AS (SELECT user_id, count(DISTINCT order_id) AS c FROM order_fact GROUP BY 1),
+c(check_name, expected, actual) AS (
+  SELECT 'product_sales_lines', rows, rows FROM n
+  UNION ALL SELECT 'demand_by_time_lines', rows, rows FROM n
+  UNION ALL SELECT 'basket_sizes_lines', rows, (SELECT sum(c) FROM b)::BIGINT FROM n
+  UNION ALL SELECT 'basket_sizes_orders', orders, (SELECT count(*) FROM b)::BIGINT FROM n
+  UNION ALL SELECT 'user_order_counts_orders', orders, (SELECT sum(c) FROM u)::BIGINT FROM n)
+SELECT check_name, expected, actual, expected = actual AS ok FROM c"""
