@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.loads import append_new_keys
-from basketlake.plans import analytics, audit, gold, silver
+from basketlake.plans import analytics, approx, audit, gold, silver
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
     append_table, create_or_load, overwrite_partitions, overwrite_table, read_table,
@@ -435,3 +435,32 @@ c(check_name, expected, actual) AS (
   UNION ALL SELECT 'basket_sizes_orders', orders, (SELECT count(*) FROM b)::BIGINT FROM n
   UNION ALL SELECT 'user_order_counts_orders', orders, (SELECT sum(c) FROM u)::BIGINT FROM n)
 SELECT check_name, expected, actual, expected = actual AS ok FROM c"""
+
+
+# Approximate figures ----------------------------------------------------------------------
+
+def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_per_product(Silver(spark, tables_dir).fact())
+
+
+def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_basket_size_quantiles(gold.basket_sizes(Silver(spark, tables_dir).fact()))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitter_products(Silver(spark, tables_dir).fact())
+
+
+def approx_gap_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
+    return approx.approx_gap_quantiles_by_department(fact)
+
+
+def export_gold_csv(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
+    """Export product sales as CSV with a header into the run folder and return the
+    rows read back from the export with the same quoting rules."""
+    from basketlake.sources.tables import export_csv, read_exported_csv
+    sales = gold.product_sales(Silver(spark, tables_dir).fact())
+    path = f"{new_run_dir(spark, 'export')}/product_sales_csv"
+    export_csv(sales, path, single_file=single_file)
+    return read_exported_csv(spark, path, sales.schema)
