@@ -16,25 +16,28 @@ from pyspark.sql import functions as F
 from basketlake.plans.gold import ORDER_FACT_CTES
 from basketlake.schemas import WEEKDAY_NAMES
 
-_LINES = F.count(F.lit(1))
+
+def _lines():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def reorder_rate_by_department(fact: DataFrame) -> DataFrame:
     return fact.groupBy("department_name").agg(
-        _LINES.alias("lines"), F.count_distinct("order_id").alias("orders"),
+        _lines().alias("lines"), F.count_distinct("order_id").alias("orders"),
         F.avg("reordered").alias("reorder_rate"))
 
 
 def reorder_rate_by_aisle(fact: DataFrame) -> DataFrame:
     return fact.groupBy("department_name", "aisle_name").agg(
-        _LINES.alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        _lines().alias("lines"), F.avg("reordered").alias("reorder_rate"))
 
 
 def top_products_per_department(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best sellers of each department by lines, ties at the cut kept
     (rank = 1 + products with strictly more sales)."""
     sales = fact.groupBy("department_name", "product_id", "product_name").agg(
-        _LINES.alias("sales"))
+        _lines().alias("sales"))
     w = Window.partitionBy("department_name").orderBy(F.col("sales").desc())
     return (sales.withColumn("rank", F.rank().over(w))
                  .filter(F.col("rank") <= k)
@@ -47,7 +50,7 @@ def sales_rollup(fact: DataFrame) -> DataFrame:
     ``level`` is 2, 1, 0 for the three; rolled-up names are null."""
     gid = F.grouping_id("department_name", "aisle_name")
     return (fact.rollup("department_name", "aisle_name")
-                .agg(gid.alias("_gid"), _LINES.alias("lines"),
+                .agg(gid.alias("_gid"), _lines().alias("lines"),
                      F.count_distinct("order_id").alias("orders"))
                 .select("department_name", "aisle_name",
                         F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1)
@@ -64,21 +67,21 @@ def demand_heatmap(fact: DataFrame) -> DataFrame:
 
 def department_demand_by_hour(fact: DataFrame) -> DataFrame:
     """Lines per department and hour, and each department's share of the hour."""
-    per = fact.groupBy("department_name", "hour_of_day").agg(_LINES.alias("lines"))
+    per = fact.groupBy("department_name", "hour_of_day").agg(_lines().alias("lines"))
     hour_total = F.sum("lines").over(Window.partitionBy("hour_of_day"))
     return per.withColumn("share", F.col("lines") / hour_total)
 
 
 def reorder_rate_by_cart_position(items: DataFrame) -> DataFrame:
     return items.groupBy("cart_position").agg(
-        _LINES.alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        _lines().alias("lines"), F.avg("reordered").alias("reorder_rate"))
 
 
 def first_vs_repeat_baskets(fact: DataFrame) -> DataFrame:
     """Basket size and reorder share of first orders against later orders; the fact
     must carry ``is_first_order``."""
     return (fact.groupBy("is_first_order")
-                .agg(F.count_distinct("order_id").alias("orders"), _LINES.alias("_lines"),
+                .agg(F.count_distinct("order_id").alias("orders"), _lines().alias("_lines"),
                      F.avg("reordered").alias("reorder_rate"))
                 .select("is_first_order", "orders",
                         (F.col("_lines") / F.col("orders")).alias("avg_basket"),
@@ -93,13 +96,13 @@ def _with_share_of_all(df: DataFrame, count_col: str, out: str) -> DataFrame:
 
 def days_between_orders_histogram(orders: DataFrame) -> DataFrame:
     counted = (orders.filter(F.col("is_first_order") == 0)
-                     .groupBy("days_since_prior_order").agg(_LINES.alias("orders")))
+                     .groupBy("days_since_prior_order").agg(_lines().alias("orders")))
     return _with_share_of_all(counted, "orders", "share")
 
 
 def basket_size_distribution(baskets: DataFrame) -> DataFrame:
     """Orders per basket size and the cumulative share of orders up to each size."""
-    per = baskets.groupBy("item_count").agg(_LINES.alias("orders"))
+    per = baskets.groupBy("item_count").agg(_lines().alias("orders"))
     upto = Window.orderBy("item_count").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.withColumn(
         "cumulative_share",
@@ -109,7 +112,7 @@ def basket_size_distribution(baskets: DataFrame) -> DataFrame:
 def _mode(orders: DataFrame, col: str, out: str) -> DataFrame:
     """Most frequent non-null value of ``col`` per shopper, ties to the smallest."""
     counts = (orders.filter(F.col(col).isNotNull())
-                    .groupBy("user_id", col).agg(_LINES.alias("_n")))
+                    .groupBy("user_id", col).agg(_lines().alias("_n")))
     best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col(col).alias("v")))
     return counts.groupBy("user_id").agg(best.getField("v").alias(out))
 
@@ -120,7 +123,7 @@ def user_order_cadence(orders: DataFrame) -> DataFrame:
     orders = orders.filter(F.col("user_id").isNotNull())
     gap = F.when(F.col("is_first_order") == 0, F.col("days_since_prior_order"))
     base = orders.groupBy("user_id").agg(
-        _LINES.alias("orders"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"))
+        _lines().alias("orders"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"))
     return (base.join(_mode(orders, "day_of_week", "top_dow"), "user_id", "left")
                 .join(_mode(orders, "hour_of_day", "top_hour"), "user_id", "left")
                 .select("user_id", "orders", "mean_gap", "max_gap", "top_dow", "top_hour"))
@@ -145,7 +148,7 @@ def user_product_stats(fact: DataFrame) -> DataFrame:
     """Per shopper and product; the fact must carry ``order_number`` and
     ``cart_position``."""
     return fact.groupBy("user_id", "product_id").agg(
-        _LINES.alias("times_bought"),
+        _lines().alias("times_bought"),
         F.min("order_number").alias("first_order_number"),
         F.max("order_number").alias("last_order_number"),
         F.avg("cart_position").alias("avg_cart_position"),
@@ -156,7 +159,7 @@ def user_favorite_products(fact: DataFrame, k: int = 3) -> DataFrame:
     """Each shopper's ``k`` most bought products, ties at the cut kept."""
     counts = (fact.filter(F.col("user_id").isNotNull())
                   .groupBy("user_id", "product_id", "product_name")
-                  .agg(_LINES.alias("times_bought")))
+                  .agg(_lines().alias("times_bought")))
     w = Window.partitionBy("user_id").orderBy(F.col("times_bought").desc())
     return (counts.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
                   .select("user_id", "product_id", "product_name", "times_bought",
@@ -177,7 +180,7 @@ def product_lifecycle(product_loads: DataFrame, items: DataFrame) -> DataFrame:
                 F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"),
                 F.count_distinct("load_date").alias("loads"),
                 F.count_distinct(version).alias("versions")))
-    lines = items.groupBy("product_id").agg(_LINES.alias("order_lines"))
+    lines = items.groupBy("product_id").agg(_lines().alias("order_lines"))
     return (life.join(lines, "product_id", "left")
                 .select("product_id", "first_load", "last_load", "loads", "versions",
                         F.coalesce("order_lines", F.lit(0)).alias("order_lines")))
@@ -185,9 +188,9 @@ def product_lifecycle(product_loads: DataFrame, items: DataFrame) -> DataFrame:
 
 def eval_set_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     per_set = orders.groupBy("eval_set").agg(
-        _LINES.alias("orders"), F.count_distinct("user_id").alias("users"))
+        _lines().alias("orders"), F.count_distinct("user_id").alias("users"))
     lines = (items.select("order_id").join(orders.select("order_id", "eval_set"), "order_id")
-                  .groupBy("eval_set").agg(_LINES.alias("lines")))
+                  .groupBy("eval_set").agg(_lines().alias("lines")))
     return (per_set.join(lines, per_set["eval_set"].eqNullSafe(lines["eval_set"]), "left")
                    .select(per_set["eval_set"], "orders", "users",
                            F.coalesce(lines["lines"], F.lit(0)).alias("lines")))
@@ -204,7 +207,7 @@ def department_basket_share(fact: DataFrame) -> DataFrame:
 
 def hourly_reorder_rate(fact: DataFrame) -> DataFrame:
     return fact.groupBy("day_name", "hour_of_day").agg(
-        _LINES.alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        _lines().alias("lines"), F.avg("reordered").alias("reorder_rate"))
 
 
 def order_number_survival(orders: DataFrame) -> DataFrame:
@@ -218,7 +221,7 @@ def order_number_survival(orders: DataFrame) -> DataFrame:
     reached = (orders.filter(F.col("user_id").isNotNull())
                      .groupBy("user_id").agg(F.max("order_number").alias("n"))
                      .filter(F.col("n") >= 1)
-                     .groupBy("n").agg(_LINES.alias("c")))
+                     .groupBy("n").agg(_lines().alias("c")))
     top = reached.agg(F.max("n")).first()[0]
     if top is None:
         return spark.createDataFrame([], "order_number int, users bigint, share double")
@@ -243,7 +246,7 @@ def peak_hour_per_weekday(demand: DataFrame) -> DataFrame:
 def product_sales_by_load_week(items: DataFrame) -> DataFrame:
     """New silver order lines per product and load batch against the batch exactly
     seven days earlier (0 when none)."""
-    per = items.groupBy("product_id", "load_date").agg(_LINES.alias("lines"))
+    per = items.groupBy("product_id", "load_date").agg(_lines().alias("lines"))
     prev = per.select("product_id", F.date_add("load_date", 7).alias("load_date"),
                       F.col("lines").alias("prev_lines"))
     return (per.join(prev, ["product_id", "load_date"], "left")

@@ -17,7 +17,10 @@ from pyspark.sql.types import (
 from basketlake.plans.gold import ORDER_FACT_CTES
 from basketlake.schemas import BRONZE_KEYS
 
-_LINES = F.count(F.lit(1))
+
+def _lines():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _any_null(cols: list[str]) -> Column:
@@ -30,7 +33,7 @@ def _any_null(cols: list[str]) -> Column:
 def duplicate_rows(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Rows minus distinct rows (whole-row equality, nulls equal), per ``by``."""
     by = by or []
-    groups = df.groupBy(*df.columns).agg(_LINES.alias("_n"))
+    groups = df.groupBy(*df.columns).agg(_lines().alias("_n"))
     return groups.groupBy(*by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_repeats"))
@@ -91,7 +94,7 @@ def load_batch_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         keys = BRONZE_KEYS[name]
         per = df.groupBy("load_date").agg(
-            _LINES.alias("rows"),
+            _lines().alias("rows"),
             F.count_distinct(*keys).alias("distinct_keys"),
             F.count_if(_any_null(keys)).alias("null_keys"))
         reps = duplicate_rows(df, ["load_date"]).select("load_date", "_repeats")
@@ -120,7 +123,7 @@ def order_validation_report(order_loads: DataFrame) -> DataFrame:
     failed = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()]),
                       lambda x: x.isNotNull())
     return (order_loads.select("load_date", F.explode(failed).alias("rule"))
-                       .groupBy("rule", "load_date").agg(_LINES.alias("failing_rows")))
+                       .groupBy("rule", "load_date").agg(_lines().alias("failing_rows")))
 
 
 def conflicting_versions_report(order_loads: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def conflicting_versions_report(order_loads: DataFrame) -> DataFrame:
     version = F.struct(*[c for c in order_loads.columns if c != "load_date"])
     return (order_loads.filter(F.col("order_id").isNotNull())
             .groupBy("order_id").agg(
-                F.count_distinct(version).alias("versions"), _LINES.alias("rows"),
+                F.count_distinct(version).alias("versions"), _lines().alias("rows"),
                 F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
             .filter(F.col("versions") >= 2))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketlake.operators.loads import append_new_keys, upsert_all, upsert_changed
 from basketlake.session import work_root
@@ -72,13 +74,23 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
        .csv(path))
 
 
+# Stand-in for a quoted empty field while reading, so that ``""`` (an empty string)
+# and an empty field (a null) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back an export written by :func:`export_csv` with the same rules."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("quote", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """Read back an export written by :func:`export_csv` with the same rules: an
+    empty field is null, a quoted empty field is the empty string."""
+    df = (spark.read.schema(schema)
+          .option("header", True).option("escape", '"').option("quote", '"')
+          .option("multiLine", True).option("emptyValue", _EMPTY_MARK)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy: str,
