@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.loads import append_new_keys
-from basketlake.plans import analytics, approx, audit, gold, silver
+from basketlake.plans import analytics, approx, audit, gold, learning, mining, silver
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
     append_table, create_or_load, overwrite_partitions, overwrite_table, read_table,
@@ -464,3 +464,43 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, single_file: bool = Fa
     path = f"{new_run_dir(spark, 'export')}/product_sales_csv"
     export_csv(sales, path, single_file=single_file)
     return read_exported_csv(spark, path, sales.schema)
+
+
+# Basket mining and models ---------------------------------------------------------------
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    return mining.frequent_itemsets(Silver(spark, tables_dir).fact(), min_support)
+
+
+def product_pair_counts(spark: SparkSession, tables_dir: str, min_orders: int = 50) -> DataFrame:
+    return mining.product_pair_counts(Silver(spark, tables_dir).fact(), min_orders)
+
+
+def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 50,
+                      min_confidence: float = 0.1) -> DataFrame:
+    return mining.association_rules(Silver(spark, tables_dir).fact(), min_orders, min_confidence)
+
+
+def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on shoppers not held out, store the fitted model in the run folder, score
+    every candidate."""
+    fact = Silver(spark, tables_dir).fact(order_cols=("eval_set", "order_number"))
+    model_path = f"{new_run_dir(spark, 'models')}/reorder_model"
+    return learning.reorder_prediction(fact, model_path)
+
+
+def next_order_gap_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.next_order_gap_prediction(Silver(spark, tables_dir).orders)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
+    return learning.customer_segments(fact)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.product_recommendations(Silver(spark, tables_dir).fact())
+
+
+def product_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.product_embeddings(Silver(spark, tables_dir).fact(item_cols=("cart_position",)))

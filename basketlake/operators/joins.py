@@ -19,7 +19,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large.
+    when the side turns out to be large. Persist ``df`` first when it is costly to
+    compute, so the join reuses the rows the check produced.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -22,10 +22,14 @@ FACT_COLUMNS = [f.name for f in ORDER_FACT.fields]
 
 def product_dimension(products: DataFrame, departments: DataFrame,
                       aisles: DataFrame) -> DataFrame:
-    """Products whose department and aisle both exist, with their names."""
+    """Products whose department and aisle both exist, with their names.
+
+    Departments and aisles are a few hundred rows; Spark broadcasts them from its
+    own size estimates (or at run time, once adaptive execution has measured them).
+    """
     return (products.select("product_id", "product_name", "department_id", "aisle_id")
-            .join(broadcast_if_small(departments), on="department_id", how="inner")
-            .join(broadcast_if_small(aisles), on="aisle_id", how="inner")
+            .join(departments, on="department_id", how="inner")
+            .join(aisles, on="aisle_id", how="inner")
             .select("product_id", "product_name", "department_name", "aisle_name"))
 
 
@@ -39,7 +43,7 @@ def order_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     ``is_first_order`` or ``cart_position``) through the same joins, for analyses
     that would otherwise join the fact back to silver on its keys.
     """
-    dim = broadcast_if_small(product_dimension(products, departments, aisles))
+    dim = broadcast_if_small(product_dimension(products, departments, aisles).persist())
     lines = (items.select("order_id", "product_id", "reordered", *item_cols)
                   .join(dim, "product_id", "inner"))
     heads = orders.select("order_id", "user_id", "hour_of_day", "day_of_week", "day_name",
