@@ -25,8 +25,8 @@ def int_from_text(c: str | Column) -> Column:
 
     Valid text, after removing outer spaces, is an optional sign and decimal digits
     only, within the 32-bit signed range. ``'8.0'``, ``'1e1'``, ``'x85'``, ``''`` and
-    null give null. ``try_cast`` alone would raise nothing but also accepts nothing
-    else, so the pattern only guards against engines that are more lenient.
+    null give null. The pattern states the rule explicitly; ``try_cast`` then turns
+    values outside the 32-bit range into null instead of raising.
     """
     trimmed = F.trim(col_of(c))
     return F.when(trimmed.rlike(_INT_TEXT), trimmed.try_cast("int"))
