@@ -48,3 +48,30 @@ def test_fact_plan_broadcasts_dimensions_and_prunes_columns(spark):
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_aggregate_over_stored_fact_reads_only_its_columns(spark, scratch):
+    fact = _fact(spark, "sf0.001")
+    fact.write.parquet(f"{scratch}/fact")
+    stored = spark.read.parquet(f"{scratch}/fact")
+    plan = _plan(gold.product_sales(stored))
+    assert "ReadSchema: struct<product_id:bigint,product_name:string,reordered:int>" in plan
+
+
+def test_winner_per_key_is_limited_before_the_shuffle(spark):
+    plan = _plan(jobs.Silver(spark, data_dir("sf0.001")).order_items)
+    exchange = plan.index("Exchange")
+    assert "WindowGroupLimit" in plan[exchange:] and "WindowGroupLimit" in plan[:exchange]
+
+
+def test_no_python_in_table_jobs(spark):
+    s = jobs.Silver(spark, data_dir("sf0.001"))
+    from basketlake.plans import analytics, audit
+    for df in [s.fact(), analytics.sales_rollup(s.fact()), analytics.user_order_cadence(s.orders),
+               audit.order_validation_report(jobs.bronze(spark, data_dir("sf0.001"), "order_loads"))]:
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
