@@ -238,6 +238,15 @@ def product_sales_by_load_week(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.product_sales_by_load_week(Silver(spark, tables_dir).order_items)
 
 
+def reorder_rate_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
+    return analytics.reorder_rate_by_gap(fact)
+
+
+def basket_size_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_size_by_hour(Silver(spark, tables_dir).fact())
+
+
 def invalid_product_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected product rows to a quarantine table and return it."""
     rejected = silver.invalid_product_quarantine(bronze(spark, tables_dir, "product_loads"))

@@ -255,6 +255,24 @@ def product_sales_by_load_week(items: DataFrame) -> DataFrame:
                .withColumn("change", F.col("lines") - F.col("prev_lines")))
 
 
+def reorder_rate_by_gap(fact: DataFrame) -> DataFrame:
+    """Reorder share of order lines by days since the shopper's previous order (first
+    orders, which have no previous order, are left out); the fact must carry the
+    order's gap and first-order flag. Shows how repeat buying depends on cadence."""
+    return (fact.filter(F.col("is_first_order") == 0)
+                .groupBy("days_since_prior_order")
+                .agg(_lines().alias("lines"), F.count_distinct("order_id").alias("orders"),
+                     F.avg("reordered").alias("reorder_rate")))
+
+
+def basket_size_by_hour(fact: DataFrame) -> DataFrame:
+    """Orders and mean lines per order for each hour of day (null hour a group)."""
+    per_order = fact.groupBy("order_id", "hour_of_day").agg(_lines().alias("n"))
+    return per_order.groupBy("hour_of_day").agg(
+        _lines().alias("orders"), F.avg("n").alias("avg_basket"),
+        F.max("n").alias("max_basket"))
+
+
 # Reference SQL (DuckDB) over the bronze tables.
 _F = f"WITH {ORDER_FACT_CTES}"
 _FO = f"""WITH {ORDER_FACT_CTES},
@@ -398,3 +416,13 @@ p AS (SELECT product_id, load_date, count(*)::BIGINT AS lines FROM silver_order_
 SELECT p.product_id, p.load_date, p.lines, coalesce(q.lines, 0)::BIGINT AS prev_lines,
        (p.lines - coalesce(q.lines, 0))::BIGINT AS change
 FROM p LEFT JOIN p q ON q.product_id = p.product_id AND q.load_date = p.load_date - INTERVAL 7 DAY"""
+
+REORDER_RATE_BY_GAP_SQL = f"""{_FO}
+SELECT days_since_prior_order, count(*)::BIGINT AS lines,
+       count(DISTINCT order_id)::BIGINT AS orders, avg(reordered)::DOUBLE AS reorder_rate
+FROM fo WHERE is_first_order = 0 GROUP BY 1"""
+
+BASKET_SIZE_BY_HOUR_SQL = f"""{_F},
+b AS (SELECT order_id, hour_of_day, count(*) AS n FROM order_fact GROUP BY 1, 2)
+SELECT hour_of_day, count(*)::BIGINT AS orders, avg(n)::DOUBLE AS avg_basket,
+       max(n)::BIGINT AS max_basket FROM b GROUP BY 1"""

@@ -46,7 +46,7 @@ for _name in ["reorder_rate_by_department", "reorder_rate_by_aisle",
               "user_product_stats", "user_favorite_products", "unsold_products",
               "product_lifecycle", "eval_set_summary", "department_basket_share",
               "hourly_reorder_rate", "order_number_survival", "peak_hour_per_weekday",
-              "product_sales_by_load_week"]:
+              "product_sales_by_load_week", "reorder_rate_by_gap", "basket_size_by_hour"]:
     CASES[_name] = (getattr(jobs, _name), getattr(analytics, f"{_name.upper()}_SQL"))
 
 
@@ -63,3 +63,9 @@ def test_smallest_scale(spark, name):
     tables = data_dir("sf0.001")
     job, sql = CASES[name]
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_bronze_profile_report(spark):
+    tables = data_dir("odd")
+    df = jobs.bronze_profile_report(spark, tables, run_at="2026-07-10T00:00:00")
+    assert_same(df, duck(tables), audit.BRONZE_PROFILE_REPORT_SQL)
