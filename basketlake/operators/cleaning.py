@@ -61,8 +61,8 @@ def drop_flagged(df: DataFrame, flags: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def conform_to_schema(df: DataFrame, schema: StructType,
-                      descriptions: dict[str, str] | None = None) -> DataFrame:
+def conform_to_dictionary(df: DataFrame, schema: StructType,
+                          descriptions: dict[str, str] | None = None) -> DataFrame:
     """Project a table to its declared columns and types, in declared order.
 
     A declared column missing from ``df`` is an error. Values that do not convert

@@ -25,7 +25,7 @@ from basketlake.schemas import ENTITIES
 from basketlake.sources.tables import (
     create_or_load, overwrite_partitions, overwrite_table, read_table,
 )
-from basketlake.streaming.ingest import ingest_landed_files
+from basketlake.streaming.ingest import ingest_new_files
 
 GOLD_AGGREGATES = {
     "product_sales": gold.product_sales,
@@ -77,7 +77,7 @@ def refresh_all(spark: SparkSession, landing_root: str, store: str) -> DataFrame
     """Landed files → bronze → silver → fact → aggregates; returns the row count of
     each silver and gold table."""
     store = store.rstrip("/")
-    ingest_landed_files(spark, landing_root, f"{store}/bronze", f"{store}/_checkpoints/ingest")
+    ingest_new_files(spark, landing_root, f"{store}/bronze", f"{store}/_checkpoints/ingest")
     sv = load_silver(spark, store)
     fact_path = f"{store}/gold/order_fact"
     overwrite_table(gold.order_fact(sv["silver_order_items"], sv["silver_orders"],

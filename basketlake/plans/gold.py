@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import broadcast_if_small
+from basketlake.operators.joins import broadcast_if_small, join_orders
 from basketlake.plans.silver import SILVER_CTES
 from basketlake.schemas import ORDER_FACT
 
@@ -48,8 +48,7 @@ def order_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
                   .join(dim, "product_id", "inner"))
     heads = orders.select("order_id", "user_id", "hour_of_day", "day_of_week", "day_name",
                           *order_cols)
-    return (lines.join(heads, "order_id", "inner")
-                 .select(*FACT_COLUMNS, *order_cols, *item_cols))
+    return join_orders(lines, heads).select(*FACT_COLUMNS, *order_cols, *item_cols)
 
 
 def product_sales(fact: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.functions.columns import int_from_text, normalized_name, weekday_name
+from basketlake.functions.columns import int_from_text, normalized_name
+from basketlake.operators.cleaning import (
+    drop_flagged, fill_missing, flag_invalid_ints, flag_missing, label_codes, rename_and_select,
+)
 from basketlake.operators.dedup import one_per_key
 from basketlake.operators.loads import drop_null_keys
 
@@ -37,12 +40,15 @@ def silver_departments(department_loads: DataFrame) -> DataFrame:
 
 
 def _validated_products(product_loads: DataFrame) -> DataFrame:
-    """Product rows with a product id and two valid integer foreign keys."""
-    df = product_loads.filter(F.col("product_id").isNotNull()).withColumns({
+    """Product rows with a product id and two valid integer foreign keys: each id
+    text gets an ``*_invalid`` flag, flagged rows are dropped, and the ids are kept
+    as integers in ``_aisle`` and ``_department``."""
+    flagged = flag_invalid_ints(product_loads.filter(F.col("product_id").isNotNull()),
+                                ["aisle_id", "department_id"])
+    return drop_flagged(flagged, ["aisle_id_invalid", "department_id_invalid"]).withColumns({
         "_aisle": int_from_text("aisle_id"),
         "_department": int_from_text("department_id"),
     })
-    return df.filter(F.col("_aisle").isNotNull() & F.col("_department").isNotNull())
 
 
 _PRODUCT_TIES = ["product_name", "aisle_id", "department_id"]
@@ -60,8 +66,7 @@ def silver_products(product_loads: DataFrame) -> DataFrame:
     return winners.select(
         "product_id", "product_name",
         F.col("_aisle").alias("aisle_id"), F.col("_department").alias("department_id"),
-        "load_date",
-        F.lit(0).alias("aisle_id_invalid"), F.lit(0).alias("department_id_invalid"))
+        "load_date", "aisle_id_invalid", "department_id_invalid")
 
 
 def invalid_product_quarantine(product_loads: DataFrame) -> DataFrame:
@@ -122,15 +127,15 @@ def shape_orders(orders: DataFrame) -> DataFrame:
     The first-order flag is taken from the unfilled gap, so a real gap of 0.0 is not
     a first order; only then is a missing gap filled with 0.0.
     """
-    gap = F.col("days_since_prior_order")
-    return orders.select(
-        "order_id", "user_id", "eval_set", "order_number",
-        F.col("order_dow").alias("day_of_week"),
-        F.col("order_hour_of_day").alias("hour_of_day"),
-        F.coalesce(gap, F.lit(0.0)).alias("days_since_prior_order"),
-        gap.isNull().cast("int").alias("is_first_order"),
-        weekday_name("order_dow").alias("day_name"),
-        "load_date")
+    renamed = rename_and_select(
+        orders, {"order_dow": "day_of_week", "order_hour_of_day": "hour_of_day"},
+        ["order_id", "user_id", "eval_set", "order_number", "day_of_week", "hour_of_day",
+         "days_since_prior_order", "load_date"])
+    flagged = flag_missing(renamed, "days_since_prior_order", "is_first_order")
+    filled = fill_missing(flagged, {"days_since_prior_order": 0.0})
+    return label_codes(filled, "day_of_week", "day_name").select(
+        "order_id", "user_id", "eval_set", "order_number", "day_of_week", "hour_of_day",
+        "days_since_prior_order", "is_first_order", "day_name", "load_date")
 
 
 def silver_orders(order_loads: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_
         .write.mode("overwrite").parquet(f"{root}/{LOG}/ingest-{batch_id:08d}"))
 
 
-def ingest_landed_files(spark: SparkSession, landing_root: str, bronze_root: str,
+def ingest_new_files(spark: SparkSession, landing_root: str, bronze_root: str,
                         checkpoint: str, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
     """Append every landed file not yet ingested to its entity's bronze table, then
     stop (an ``availableNow`` run); returns the whole ingest log."""
