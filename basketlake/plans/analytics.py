@@ -129,19 +129,46 @@ def user_order_cadence(orders: DataFrame) -> DataFrame:
                 .select("user_id", "orders", "mean_gap", "max_gap", "top_dow", "top_hour"))
 
 
-def user_order_timeline(orders: DataFrame) -> DataFrame:
+# Orders per block of a shopper's time line; see user_order_timeline.
+TIMELINE_BLOCK = 1024
+
+
+def user_order_timeline(orders: DataFrame, block: int = TIMELINE_BLOCK) -> DataFrame:
     """Each order's day on its shopper's own time line: the running sum of gaps in
     order-number order (ties by order id, a missing number last), not counting the
-    shopper's first row."""
+    shopper's first row.
+
+    The running sum is split in two levels so that no shopper's orders need to sit
+    in one task: orders are cut into blocks of ``block`` consecutive order numbers;
+    each block's total comes from a grouped sum, a window over the (few) blocks of a
+    shopper turns those totals into block offsets, and the running sum inside each
+    (shopper, block) adds its offset. The shopper's first gap is a grouped minimum.
+    """
     orders = orders.filter(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id").orderBy(F.col("order_number").asc_nulls_last(),
-                                              F.col("order_id").asc_nulls_last())
-    running = F.sum("days_since_prior_order").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first_gap = F.first("days_since_prior_order").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return orders.select("user_id", "order_id", "order_number",
-                         (running - first_gap).alias("day_index"))
+    number = F.col("order_number")
+    blk = F.when(number.isNull(), F.lit(2 ** 31 // block + 1)).otherwise(
+        F.floor(number / F.lit(block))).cast("long")
+    o = orders.select("user_id", "order_id", "order_number", "days_since_prior_order",
+                      blk.alias("_block"))
+    first_row = F.min(F.struct(number.isNull().alias("n_null"), number.alias("n"),
+                               F.col("order_id").alias("o"),
+                               F.col("days_since_prior_order").alias("g")))
+    firsts = o.groupBy("user_id").agg(first_row.getField("g").alias("_first_gap"))
+    totals = o.groupBy("user_id", "_block").agg(F.sum("days_since_prior_order").alias("_t"))
+    before = Window.partitionBy("user_id").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0.0)))
+                     .join(firsts, "user_id")
+                     .select("user_id", "_block", "_offset", "_first_gap"))
+    inside = Window.partitionBy("user_id", "_block").orderBy(
+        number.asc_nulls_last(), F.col("order_id").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = F.sum("days_since_prior_order").over(inside)
+    return (o.withColumn("_running", running)
+             .join(offsets, ["user_id", "_block"])
+             .select("user_id", "order_id", "order_number",
+                     (F.col("_offset") + F.col("_running") - F.col("_first_gap"))
+                     .alias("day_index")))
 
 
 def user_product_stats(fact: DataFrame) -> DataFrame:

@@ -174,3 +174,17 @@ def test_csv_export_round_trip(spark, scratch):
     import os
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     assert rows(read_exported_csv(spark, path, df.schema)) == rows(df)
+
+
+def test_timeline_blocks_give_the_same_running_sums(spark):
+    from basketlake.plans.analytics import user_order_timeline
+    # Made-up orders: one shopper spans several blocks, one has a missing number.
+    data = [(1, 100 + n, n, float(n % 7)) for n in range(1, 40)]
+    data += [(2, 500, None, 3.0), (2, 501, 2, 4.0), (2, 502, 1, 9.0), (None, 900, 1, 1.0)]
+    orders = spark.createDataFrame(data, "user_id long, order_id long, order_number int, "
+                                         "days_since_prior_order double")
+    small = {r["order_id"]: r["day_index"] for r in user_order_timeline(orders, 4).collect()}
+    whole = {r["order_id"]: r["day_index"] for r in user_order_timeline(orders, 1 << 20).collect()}
+    assert small == whole
+    assert small[101] == 0.0 and small[102] == 2.0 and small[139] == sum(n % 7 for n in range(2, 40))
+    assert small[502] == 0.0 and small[501] == 4.0 and small[500] == 7.0 and 900 not in small
