@@ -17,7 +17,8 @@ from basketlake.operators.loads import append_new_keys
 from basketlake.plans import analytics, approx, audit, gold, learning, mining, silver
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
-    append_table, create_or_load, overwrite_partitions, overwrite_table, read_table,
+    append_table, compact_table, create_or_load, overwrite_partitions, overwrite_table,
+    read_table,
 )
 
 
@@ -390,10 +391,12 @@ def dictionary_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, tables_dir: str,
                       table: str = "order_item_loads") -> DataFrame:
-    """Rewrite a bronze table without exact repeated rows into a new folder of the
-    run (the landed input is never modified) and return it."""
-    return _stored_gold(spark, bronze(spark, tables_dir, table).dropDuplicates(),
-                        f"{table}_compacted")
+    """Store the bronze table in the run folder, then compact it in place: exact
+    repeated rows removed, every distinct landed row and its load date kept. (The
+    input folder itself is never modified.)"""
+    path = f"{new_run_dir(spark, 'bronze')}/{table}"
+    append_table(bronze(spark, tables_dir, table), path)
+    return compact_table(spark, path)
 
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

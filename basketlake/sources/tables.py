@@ -93,6 +93,16 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         for f in schema.fields])
 
 
+def compact_table(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite a stored table without exact repeated rows (nulls equal), in place of
+    its old files; every distinct row is kept. The distinct rows are checkpointed
+    first, which cuts the lineage back to the files being replaced."""
+    work_root(spark)
+    distinct = read_table(spark, path).dropDuplicates().checkpoint(eager=True)
+    distinct.write.mode("overwrite").parquet(path)
+    return read_table(spark, path)
+
+
 def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy: str,
                    keys: list[str], cols: list[str] | None = None,
                    order_by: list[str] | None = None, null_safe: bool = False) -> DataFrame:
