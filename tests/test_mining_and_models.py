@@ -106,3 +106,31 @@ def test_recommendations_and_embeddings_cover_every_shopper_and_product(spark):
         item_cols=("cart_position",)))
     assert emb.count() == fact.select("product_id").distinct().count()
     assert emb.filter(F.size("vector") != 32).count() == 0
+
+
+def _plain_gap_features(orders):
+    from pyspark.sql import Window
+    orders = orders.filter(F.col("user_id").isNotNull())
+    w = Window.partitionBy("user_id").orderBy(F.col("order_number").asc_nulls_last(), "order_id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.when(F.col("is_first_order") == 0, F.col("days_since_prior_order"))
+    return orders.select(
+        "order_id", F.avg(gap).over(before).alias("prev_mean_gap"),
+        F.stddev_samp(gap).over(before).alias("prev_std_gap"),
+        F.lag(gap, 1).over(w).alias("last_gap"), F.lag(gap, 2).over(w).alias("last_gap_2"),
+        F.count(F.lit(1)).over(before).alias("prev_orders"),
+        F.max(gap).over(before).alias("prev_max_gap"))
+
+
+def test_blocked_history_features_equal_plain_windows(spark):
+    orders = jobs.Silver(spark, data_dir("odd")).orders
+    cols = ["prev_mean_gap", "prev_std_gap", "last_gap", "last_gap_2", "prev_orders",
+            "prev_max_gap"]
+    want = {r["order_id"]: r for r in _plain_gap_features(orders).collect()}
+    for block in (4, 1024):
+        got = {r["order_id"]: r for r in learning.gap_features(orders, block).collect()}
+        assert got.keys() == want.keys()
+        for k, r in got.items():
+            for c in cols:
+                a, b = r[c], want[k][c]
+                assert (a is None and b is None) or abs(a - b) < 1e-6, (k, c, a, b)
