@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.loads import append_new_keys
 from basketlake.plans import analytics, approx, audit, gold, learning, mining, silver
+from basketlake.schemas import SILVER
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
     append_table, compact_table, create_or_load, overwrite_partitions, overwrite_table,
@@ -63,6 +64,9 @@ class Silver:
                                self.departments, self.aisles, order_cols, item_cols)
 
 
+SILVER_ORDER_COLUMNS = [f.name for f in SILVER["silver_orders"].fields]
+
+
 # Silver loads into an empty store --------------------------------------------------
 
 def silver_aisles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,12 +95,7 @@ def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     every partition replaced, so an order sits in one partition only."""
     path = f"{new_run_dir(spark, 'silver')}/silver_orders"
     overwrite_partitions(Silver(spark, tables_dir).orders, path, "load_date", dynamic=False)
-    return read_table(spark, path).select(*silver_orders_columns())
-
-
-def silver_orders_columns() -> list[str]:
-    from basketlake.schemas import SILVER
-    return [f.name for f in SILVER["silver_orders"].fields]
+    return read_table(spark, path).select(*SILVER_ORDER_COLUMNS)
 
 
 def silver_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,18 +126,22 @@ def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best sellers: order lines and reorder share per product, stored as a gold table."""
     return _stored_gold(spark, gold.product_sales(_stored_fact(spark, tables_dir)), "product_sales")
 
 
 def demand_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak hours: order lines per hour and weekday, stored as a gold table."""
     return _stored_gold(spark, gold.demand_by_time(_stored_fact(spark, tables_dir)), "demand_by_time")
 
 
 def basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per order, stored as a gold table."""
     return _stored_gold(spark, gold.basket_sizes(_stored_fact(spark, tables_dir)), "basket_sizes")
 
 
 def user_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per shopper, stored as a gold table."""
     return _stored_gold(spark, gold.user_order_counts(_stored_fact(spark, tables_dir)),
                         "user_order_counts")
 
@@ -146,105 +149,129 @@ def user_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Analyses ----------------------------------------------------------------------------
 
 def reorder_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, orders and reorder share per department."""
     return analytics.reorder_rate_by_department(Silver(spark, tables_dir).fact())
 
 
 def reorder_rate_by_aisle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and reorder share per aisle within its department."""
     return analytics.reorder_rate_by_aisle(Silver(spark, tables_dir).fact())
 
 
 def top_products_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best sellers of each department, ties kept."""
     return analytics.top_products_per_department(Silver(spark, tables_dir).fact())
 
 
 def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and orders by department and aisle, with subtotals and a grand total."""
     return analytics.sales_rollup(Silver(spark, tables_dir).fact())
 
 
 def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-by-weekday grid of order lines."""
     return analytics.demand_heatmap(Silver(spark, tables_dir).fact())
 
 
 def department_demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per department and hour, with the department's share of the hour."""
     return analytics.department_demand_by_hour(Silver(spark, tables_dir).fact())
 
 
 def reorder_rate_by_cart_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder share by the position at which a product entered the cart."""
     return analytics.reorder_rate_by_cart_position(Silver(spark, tables_dir).order_items)
 
 
 def first_vs_repeat_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basket size and reorder share of first orders against later ones."""
     fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order",))
     return analytics.first_vs_repeat_baskets(fact)
 
 
 def days_between_orders_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per gap since the shopper's previous order, with shares."""
     return analytics.days_between_orders_histogram(Silver(spark, tables_dir).orders)
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per basket size, with the cumulative share."""
     return analytics.basket_size_distribution(gold.basket_sizes(Silver(spark, tables_dir).fact()))
 
 
 def user_order_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper: orders, mean and longest gap, most frequent weekday and hour."""
     return analytics.user_order_cadence(Silver(spark, tables_dir).orders)
 
 
 def user_order_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's day on its shopper's own time line."""
     return analytics.user_order_timeline(Silver(spark, tables_dir).orders)
 
 
 def user_product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper and product: purchases, first and last order number, mean cart position, reorders."""
     fact = Silver(spark, tables_dir).fact(order_cols=("order_number",),
                                           item_cols=("cart_position",))
     return analytics.user_product_stats(fact)
 
 
 def user_favorite_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper's three most bought products, ties kept."""
     return analytics.user_favorite_products(Silver(spark, tables_dir).fact())
 
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products that appear in no order line of the fact."""
     s = Silver(spark, tables_dir)
     return analytics.unsold_products(s.products, s.fact())
 
 
 def product_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last landing, loads, versions and order lines per product."""
     s = Silver(spark, tables_dir)
     return analytics.product_lifecycle(s._b("product_loads"), s.order_items)
 
 
 def eval_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, shoppers and order lines per evaluation set."""
     s = Silver(spark, tables_dir)
     return analytics.eval_set_summary(s.orders, s.order_items)
 
 
 def department_basket_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of baskets holding at least one product of each department."""
     return analytics.department_basket_share(Silver(spark, tables_dir).fact())
 
 
 def hourly_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder share of order lines by weekday name and hour."""
     return analytics.hourly_reorder_rate(Silver(spark, tables_dir).fact())
 
 
 def order_number_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers reaching their n-th order, for every n."""
     return analytics.order_number_survival(Silver(spark, tables_dir).orders)
 
 
 def peak_hour_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest hour of each weekday, ties kept."""
     return analytics.peak_hour_per_weekday(gold.demand_by_time(Silver(spark, tables_dir).fact()))
 
 
 def product_sales_by_load_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New order lines per product and load batch against the batch a week earlier."""
     return analytics.product_sales_by_load_week(Silver(spark, tables_dir).order_items)
 
 
 def reorder_rate_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder share by days since the shopper's previous order."""
     fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
     return analytics.reorder_rate_by_gap(fact)
 
 
 def basket_size_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and basket sizes per hour of day."""
     return analytics.basket_size_by_hour(Silver(spark, tables_dir).fact())
 
 
@@ -255,6 +282,7 @@ def invalid_product_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def product_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version history of each product's attributes across loads."""
     return silver.product_change_history(bronze(spark, tables_dir, "product_loads"))
 
 
@@ -295,7 +323,7 @@ def orders_dynamic_partition_overwrite(spark: SparkSession, tables_dir: str,
                          dynamic=False)
     overwrite_partitions(silver.silver_orders(_on(loads, batch_date)), path, "load_date",
                          dynamic=True)
-    return read_table(spark, path).select(*silver_orders_columns())
+    return read_table(spark, path).select(*SILVER_ORDER_COLUMNS)
 
 
 def product_upsert_batch(spark: SparkSession, tables_dir: str,
@@ -354,33 +382,40 @@ def bronze_profile_report(spark: SparkSession, tables_dir: str,
 
 
 def describe_columns(spark: SparkSession, tables_dir: str, table: str = "order_loads") -> DataFrame:
+    """Per-column summary statistics of a bronze table."""
     return audit.describe_columns(bronze(spark, tables_dir, table))
 
 
 def load_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct keys, exact repeats and null keys per bronze table and load."""
     return audit.load_batch_counts({t: bronze(spark, tables_dir, t) for t in BRONZE_NAMES})
 
 
 def order_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze order rows breaking each documented rule, per load."""
     return audit.order_validation_report(bronze(spark, tables_dir, "order_loads"))
 
 
 def conflicting_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose bronze rows disagree beyond the load date."""
     return audit.conflicting_versions_report(bronze(spark, tables_dir, "order_loads"))
 
 
 def late_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines first landed after their order, and how late."""
     return audit.late_item_report(bronze(spark, tables_dir, "order_item_loads"),
                                   bronze(spark, tables_dir, "order_loads"))
 
 
 def orphan_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver order lines the fact drops, with the first missing link."""
     s = Silver(spark, tables_dir)
     return audit.orphan_item_report(s.order_items, s.orders, s.products, s.departments,
                                     s.aisles)
 
 
 def dictionary_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against actual silver columns, with a status per column."""
     s = Silver(spark, tables_dir)
     tables = {"silver_aisles": s.aisles, "silver_departments": s.departments,
               "silver_products": s.products, "silver_orders": s.orders,
@@ -400,6 +435,7 @@ def bronze_compaction(spark: SparkSession, tables_dir: str,
 
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks that the gold aggregates agree with the fact."""
     fact = _stored_fact(spark, tables_dir)
     return audit.reconciliation_checks(fact, gold.product_sales(fact), gold.demand_by_time(fact),
                                        gold.basket_sizes(fact), gold.user_order_counts(fact))
@@ -452,18 +488,22 @@ SELECT check_name, expected, actual, expected = actual AS ok FROM c"""
 # Approximate figures ----------------------------------------------------------------------
 
 def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct shoppers per product (HyperLogLog++)."""
     return approx.approx_distinct_users_per_product(Silver(spark, tables_dir).fact())
 
 
 def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and upper quantiles of basket size."""
     return approx.approx_basket_size_quantiles(gold.basket_sizes(Silver(spark, tables_dir).fact()))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of all order lines."""
     return approx.heavy_hitter_products(Silver(spark, tables_dir).fact())
 
 
 def approx_gap_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the gap before an order, per department."""
     fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
     return approx.approx_gap_quantiles_by_department(fact)
 
@@ -481,15 +521,18 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, single_file: bool = Fa
 # Basket mining and models ---------------------------------------------------------------
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Product sets bought together in at least a share of baskets."""
     return mining.frequent_itemsets(Silver(spark, tables_dir).fact(), min_support)
 
 
 def product_pair_counts(spark: SparkSession, tables_dir: str, min_orders: int = 50) -> DataFrame:
+    """Pairs of products found together in at least a number of orders."""
     return mining.product_pair_counts(Silver(spark, tables_dir).fact(), min_orders)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 50,
                       min_confidence: float = 0.1) -> DataFrame:
+    """Rules 'buyers of A also buy B' with support, confidence and lift."""
     return mining.association_rules(Silver(spark, tables_dir).fact(), min_orders, min_confidence)
 
 
@@ -502,17 +545,21 @@ def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_order_gap_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days until each shopper's train or test order."""
     return learning.next_order_gap_prediction(Silver(spark, tables_dir).orders)
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopper segments from order frequency, gaps, basket size, reorders and department mix."""
     fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
     return learning.customer_segments(fact)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per shopper from implicit matrix factorisation."""
     return learning.product_recommendations(Silver(spark, tables_dir).fact())
 
 
 def product_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A vector per product learned from baskets read as sentences."""
     return learning.product_embeddings(Silver(spark, tables_dir).fact(item_cols=("cart_position",)))
