@@ -115,8 +115,10 @@ def _stored_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact written once to the run folder and read back: every aggregate then
-    scans the stored columns instead of repeating the joins."""
+    """The fact written once to the run folder and read back, for jobs that read it
+    several times (each then scans the stored columns instead of repeating the
+    joins). A job with one aggregate builds it from the fact's plan directly and
+    stores only the aggregate."""
     return _stored_gold(spark, Silver(spark, tables_dir).fact(), "order_fact")
 
 
@@ -127,22 +129,22 @@ def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best sellers: order lines and reorder share per product, stored as a gold table."""
-    return _stored_gold(spark, gold.product_sales(_stored_fact(spark, tables_dir)), "product_sales")
+    return _stored_gold(spark, gold.product_sales(Silver(spark, tables_dir).fact()), "product_sales")
 
 
 def demand_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak hours: order lines per hour and weekday, stored as a gold table."""
-    return _stored_gold(spark, gold.demand_by_time(_stored_fact(spark, tables_dir)), "demand_by_time")
+    return _stored_gold(spark, gold.demand_by_time(Silver(spark, tables_dir).fact()), "demand_by_time")
 
 
 def basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per order, stored as a gold table."""
-    return _stored_gold(spark, gold.basket_sizes(_stored_fact(spark, tables_dir)), "basket_sizes")
+    return _stored_gold(spark, gold.basket_sizes(Silver(spark, tables_dir).fact()), "basket_sizes")
 
 
 def user_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders per shopper, stored as a gold table."""
-    return _stored_gold(spark, gold.user_order_counts(_stored_fact(spark, tables_dir)),
+    return _stored_gold(spark, gold.user_order_counts(Silver(spark, tables_dir).fact()),
                         "user_order_counts")
 
 
