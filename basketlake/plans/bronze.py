@@ -7,10 +7,13 @@ typed by the declared schema and stamped with the load date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from basketlake.operators.cleaning import stamp_load_date
 from basketlake.operators.loads import evolve_schema
 from basketlake.schemas import LANDED
 from basketlake.sources.csv import (
@@ -28,12 +31,19 @@ def entity_files(landing_root: str, entity: str) -> str:
 
 
 def bronze_ingest(spark: SparkSession, entity: str, files: str | list[str],
-                  bronze_path: str | None = None) -> DataFrame:
+                  bronze_path: str | None = None,
+                  load_date: dt.date | str | None = None) -> DataFrame:
     """Read landed files of ``entity`` with its declared schema plus ``load_date``
     and, when ``bronze_path`` is given, append them there (running the same batch
-    twice appends it twice: bronze never deduplicates). Returns the batch rows."""
+    twice appends it twice: bronze never deduplicates). Returns the batch rows.
+
+    The load date is the date folder of each file, unless ``load_date`` stamps one
+    date on the whole batch (for files kept outside the dated layout).
+    """
     files = [files] if isinstance(files, str) else files
     batch = read_landed_csv(spark, files, LANDED[entity])
+    if load_date is not None:
+        batch = stamp_load_date(batch, load_date)
     if bronze_path:
         append_table(batch, bronze_path)
     return batch

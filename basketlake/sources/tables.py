@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from basketlake.operators.dedup import drop_duplicates
 from basketlake.operators.loads import append_new_keys, upsert_all, upsert_changed
 from basketlake.session import work_root
 
@@ -98,7 +99,7 @@ def compact_table(spark: SparkSession, path: str) -> DataFrame:
     its old files; every distinct row is kept. The distinct rows are checkpointed
     first, which cuts the lineage back to the files being replaced."""
     work_root(spark)
-    distinct = read_table(spark, path).dropDuplicates().checkpoint(eager=True)
+    distinct = drop_duplicates(read_table(spark, path)).checkpoint(eager=True)
     distinct.write.mode("overwrite").parquet(path)
     return read_table(spark, path)
 

@@ -188,3 +188,17 @@ def test_timeline_blocks_give_the_same_running_sums(spark):
     assert small == whole
     assert small[101] == 0.0 and small[102] == 2.0 and small[139] == sum(n % 7 for n in range(2, 40))
     assert small[502] == 0.0 and small[501] == 4.0 and small[500] == 7.0 and 900 not in small
+
+
+def test_bronze_ingest_stamps_a_given_load_date(spark, scratch):
+    from basketlake.plans.bronze import bronze_ingest
+    path = f"{scratch}/aisles.csv"
+    with open(path, "w") as fh:
+        fh.write("aisle_id,aisle\n1, Tea \n2,\n\nx,milk\n")
+    out = bronze_ingest(spark, "aisles", path, bronze_path=f"{scratch}/bronze",
+                        load_date="2026-07-06")
+    assert rows(out) == [(1, " Tea ", D_LANDED), (2, None, D_LANDED), (None, "milk", D_LANDED)]
+    assert len(read_table(spark, f"{scratch}/bronze").collect()) == 3
+
+
+D_LANDED = dt.date(2026, 7, 6)
