@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.columns import differs
 from basketlake.operators.dedup import one_per_key
+from basketlake.operators.joins import broadcast_if_small
 
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -70,10 +71,17 @@ def append_new_keys(target: DataFrame | None, source: DataFrame, keys: list[str]
     the result twice is prevented by running the anti-join again: the second run
     finds every key stored and returns nothing.
     """
-    batch = one_per_key(drop_null_keys(source, keys), keys, order_by)
+    keyed = drop_null_keys(source, keys)
+    batch = one_per_key(keyed, keys, order_by)
     if target is None:
         return batch
-    return anti_join(batch, target, keys)
+    # Only stored rows sharing the batch's first key can match. That key set (taken
+    # from the raw batch, so the dedup is not run twice) is broadcast when small, so
+    # the large stored side is scanned and filtered in place instead of being
+    # shuffled for the anti-join.
+    lead = broadcast_if_small(keyed.select(keys[0]).distinct())
+    candidates = target.select(*keys).join(lead, keys[0], "left_semi")
+    return anti_join(batch, candidates, keys)
 
 
 def evolve_schema(target: DataFrame, source: DataFrame) -> DataFrame:
