@@ -154,14 +154,16 @@ def orphan_item_report(items: DataFrame, orders: DataFrame, products: DataFrame,
     """Silver order lines the fact drops, with the first missing link."""
     from basketlake.operators.joins import broadcast_if_small
     o = orders.select("order_id", F.lit(True).alias("_has_order"))
-    p = broadcast_if_small(products.select("product_id", "department_id", "aisle_id",
-                                           F.lit(True).alias("_has_product")))
-    d = broadcast_if_small(departments.select("department_id", F.lit(True).alias("_has_dept")))
-    a = broadcast_if_small(aisles.select("aisle_id", F.lit(True).alias("_has_aisle")))
+    # Departments and aisles are a few hundred rows, joined to products before the
+    # large side; only the product side is broadcast behind a size check.
+    d = departments.select("department_id", F.lit(True).alias("_has_dept"))
+    a = aisles.select("aisle_id", F.lit(True).alias("_has_aisle"))
+    p = broadcast_if_small(
+        products.select("product_id", "department_id", "aisle_id",
+                        F.lit(True).alias("_has_product"))
+        .join(d, "department_id", "left").join(a, "aisle_id", "left").persist())
     j = (items.select("order_id", "product_id", "load_date")
          .join(p, "product_id", "left")
-         .join(d, "department_id", "left")
-         .join(a, "aisle_id", "left")
          .join(o, "order_id", "left"))
     reason = (F.when(F.col("_has_order").isNull(), "unknown_order")
                .when(F.col("_has_product").isNull(), "unknown_product")
