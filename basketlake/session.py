@@ -24,6 +24,28 @@ _RECOMMENDED_CONF = {
 }
 
 
+# Target bytes of one shuffle partition; adaptive execution coalesces smaller ones.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           minimum: int = 200) -> int:
+    """Initial shuffle width for a job reading ``input_bytes``: enough partitions that
+    each holds about ``partition_bytes``. Adaptive execution then merges the small
+    ones, so erring high costs little while erring low spills or fails."""
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Session settings sized for a given input volume."""
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "basketlake",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Open (or reuse) a session with the settings the jobs are tuned for."""
