@@ -29,11 +29,13 @@ PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
-                           minimum: int = 200) -> int:
+                           minimum: int = 200, maximum: int = 200_000) -> int:
     """Initial shuffle width for a job reading ``input_bytes``: enough partitions that
-    each holds about ``partition_bytes``. Adaptive execution then merges the small
-    ones, so erring high costs little while erring low spills or fails."""
-    return max(minimum, -(-input_bytes // partition_bytes))
+    each holds about ``partition_bytes``, within ``[minimum, maximum]``. Adaptive
+    execution then merges the small ones, so erring high costs little while erring
+    low spills; the cap keeps every map task's shuffle bookkeeping bounded (at
+    100 TB a partition then holds about 512 MB, which sorts and spills in place)."""
+    return min(maximum, max(minimum, -(-input_bytes // partition_bytes)))
 
 
 def scale_conf(input_bytes: int) -> dict[str, str]:

@@ -207,5 +207,6 @@ D_LANDED = dt.date(2026, 7, 6)
 def test_shuffle_width_follows_input_size():
     from basketlake.session import scale_conf, shuffle_partitions_for
     assert shuffle_partitions_for(1) == 200
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
+    assert shuffle_partitions_for(10 * 1024 ** 4) == 81_920
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
     assert scale_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
