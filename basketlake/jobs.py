@@ -541,9 +541,10 @@ def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 50
 def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on shoppers not held out, store the fitted model in the run folder, score
     every candidate."""
-    fact = Silver(spark, tables_dir).fact(order_cols=("eval_set", "order_number"))
+    s = Silver(spark, tables_dir)
+    fact = s.fact(order_cols=("eval_set", "order_number"))
     model_path = f"{new_run_dir(spark, 'models')}/reorder_model"
-    return learning.reorder_prediction(fact, model_path)
+    return learning.reorder_prediction(fact, s.orders, model_path)
 
 
 def next_order_gap_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _auc(pairs):
 
 def test_reorder_prediction_held_out_auc(spark, scratch):
     fact = _fact(spark, "sf0.01", order_cols=("eval_set", "order_number"))
-    scored = learning.reorder_prediction(fact, f"{scratch}/model")
+    orders = jobs.Silver(spark, data_dir("sf0.01")).orders
+    scored = learning.reorder_prediction(fact, orders, f"{scratch}/model")
     held = scored.filter(F.pmod("user_id", F.lit(5)) == 0).select("probability", "label").collect()
     assert all(0.0 <= r[0] <= 1.0 for r in held)
     assert _auc([(r[0], r[1]) for r in held]) >= 0.65
