@@ -135,3 +135,16 @@ def test_blocked_history_features_equal_plain_windows(spark):
             for c in cols:
                 a, b = r[c], want[k][c]
                 assert (a is None and b is None) or abs(a - b) < 1e-6, (k, c, a, b)
+
+
+def test_reorder_candidates_and_labels_are_exact(spark):
+    s = jobs.Silver(spark, data_dir("odd"))
+    fact = s.fact(order_cols=("eval_set", "order_number"))
+    rows = fact.select("user_id", "product_id", "eval_set").collect()
+    train_users = {r[0] for r in s.orders.filter("eval_set = 'train' AND user_id IS NOT NULL")
+                   .select("user_id").collect()}
+    prior = {(r[0], r[1]) for r in rows if r[2] == "prior" and r[0] in train_users}
+    bought = {(r[0], r[1]) for r in rows if r[2] == "train"}
+    got = {(r["user_id"], r["product_id"]): r["label"]
+           for r in learning.reorder_candidates(fact, s.orders).collect()}
+    assert got == {k: int(k in bought) for k in prior}
