@@ -277,6 +277,12 @@ def basket_size_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.basket_size_by_hour(Silver(spark, tables_dir).fact())
 
 
+def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders between a shopper's repeat purchases of each product."""
+    return analytics.repeat_purchase_interval(
+        Silver(spark, tables_dir).fact(order_cols=("order_number",)))
+
+
 def invalid_product_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected product rows to a quarantine table and return it."""
     rejected = silver.invalid_product_quarantine(bronze(spark, tables_dir, "product_loads"))

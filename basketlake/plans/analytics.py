@@ -300,6 +300,27 @@ def basket_size_by_hour(fact: DataFrame) -> DataFrame:
         F.max("n").alias("max_basket"))
 
 
+def repeat_purchase_interval(fact: DataFrame) -> DataFrame:
+    """Per product: how many orders pass before a shopper buys it again.
+
+    Each shopper's purchases of a product are ordered by order number; every
+    consecutive pair gives one interval (difference of order numbers). Per product:
+    shoppers who bought it, repeat purchases, and the mean and largest interval
+    (null without repeats). The fact must carry ``order_number``; rows with a null
+    shopper or order number are left out. The window covers one shopper's purchases
+    of one product, which is bounded by that shopper's orders.
+    """
+    rows = fact.filter(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
+    w = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
+    gaps = rows.select("user_id", "product_id",
+                       (F.col("order_number") - F.lag("order_number").over(w)).alias("gap"))
+    return gaps.groupBy("product_id").agg(
+        F.count_distinct("user_id").alias("shoppers"),
+        F.count("gap").alias("repeats"),
+        F.avg("gap").alias("mean_interval"),
+        F.max("gap").alias("max_interval"))
+
+
 # Reference SQL (DuckDB) over the bronze tables.
 _F = f"WITH {ORDER_FACT_CTES}"
 _FO = f"""WITH {ORDER_FACT_CTES},
@@ -453,3 +474,11 @@ BASKET_SIZE_BY_HOUR_SQL = f"""{_F},
 b AS (SELECT order_id, hour_of_day, count(*) AS n FROM order_fact GROUP BY 1, 2)
 SELECT hour_of_day, count(*)::BIGINT AS orders, avg(n)::DOUBLE AS avg_basket,
        max(n)::BIGINT AS max_basket FROM b GROUP BY 1"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""{_FO},
+g AS (SELECT user_id, product_id,
+        order_number - lag(order_number) OVER (PARTITION BY user_id, product_id
+                                               ORDER BY order_number, order_id) AS gap
+      FROM fo WHERE user_id IS NOT NULL AND order_number IS NOT NULL)
+SELECT product_id, count(DISTINCT user_id)::BIGINT AS shoppers, count(gap)::BIGINT AS repeats,
+       avg(gap)::DOUBLE AS mean_interval, max(gap) AS max_interval FROM g GROUP BY product_id"""

@@ -46,7 +46,8 @@ for _name in ["reorder_rate_by_department", "reorder_rate_by_aisle",
               "user_product_stats", "user_favorite_products", "unsold_products",
               "product_lifecycle", "eval_set_summary", "department_basket_share",
               "hourly_reorder_rate", "order_number_survival", "peak_hour_per_weekday",
-              "product_sales_by_load_week", "reorder_rate_by_gap", "basket_size_by_hour"]:
+              "product_sales_by_load_week", "reorder_rate_by_gap", "basket_size_by_hour",
+              "repeat_purchase_interval"]:
     CASES[_name] = (getattr(jobs, _name), getattr(analytics, f"{_name.upper()}_SQL"))
 
 
