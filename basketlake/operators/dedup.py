@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.columns import nulls_last_key
+from basketlake.session import work_root
 
 
 def drop_duplicates(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -30,3 +31,25 @@ def one_per_key(df: DataFrame, keys: list[str], order_by: list[str],
     return (df.withColumn("_rank", F.row_number().over(w))
               .filter(F.col("_rank") == 1)
               .drop("_rank"))
+
+
+def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Each distinct value of ``col`` numbered 0, 1, 2, ... without gaps, in parallel.
+
+    ``monotonically_increasing_id`` holds the partition number and the row's position
+    within it; adding each partition's offset (a running sum over one count per
+    partition, broadcast: its size is the number of partitions) makes the numbers
+    dense. The distinct values are checkpointed first, so the positions the counts
+    were taken from are the ones numbered.
+    """
+    work_root(df.sparkSession)
+    values = (df.select(col).distinct()
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_mono", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+                     .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (values.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+                  .select(col, (F.col("_offset") + position).alias(out)))

@@ -210,3 +210,12 @@ def test_shuffle_width_follows_input_size():
     assert shuffle_partitions_for(10 * 1024 ** 4) == 81_920
     assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
     assert scale_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_dense_index_numbers_distinct_values_without_gaps(spark):
+    from basketlake.operators.dedup import dense_index
+    ids = [10 ** 12 + 7 * i for i in range(500)] * 2 + [None]
+    df = spark.createDataFrame([(v,) for v in ids], "id long").repartition(7)
+    out = dense_index(df, "id", "ix").collect()
+    assert sorted(r["ix"] for r in out) == list(range(501))
+    assert len({r["id"] for r in out}) == 501
