@@ -219,3 +219,35 @@ def test_dense_index_numbers_distinct_values_without_gaps(spark):
     out = dense_index(df, "id", "ix").collect()
     assert sorted(r["ix"] for r in out) == list(range(501))
     assert len({r["id"] for r in out}) == 501
+
+
+def test_file_stream_ingests_each_file_once(spark, scratch):
+    import os
+    from basketlake.streaming.ingest import ingest_new_files, read_ingested
+    landing, bronze_root, ck = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ck"
+    os.makedirs(f"{landing}/aisles/2026-07-06")
+    with open(f"{landing}/aisles/2026-07-06/aisles-000.csv", "w") as fh:
+        fh.write("aisle_id,aisle\n1,tea\n2,milk\n")
+    counts = []
+    for step in range(3):
+        if step == 2:
+            os.makedirs(f"{landing}/aisles/2026-07-07")
+            with open(f"{landing}/aisles/2026-07-07/aisles-000.csv", "w") as fh:
+                fh.write("aisle_id,aisle\n3,oats\n")
+        log = ingest_new_files(spark, landing, bronze_root, ck)
+        counts.append(read_ingested(spark, bronze_root, "aisles").count())
+    assert counts == [2, 2, 3]
+    assert {r["file_name"]: r["rows_appended"] for r in log.collect()} == {
+        "aisles/2026-07-06/aisles-000.csv": 2, "aisles/2026-07-07/aisles-000.csv": 1}
+
+
+def test_reorder_rate_ignores_null_flags(spark):
+    fact = spark.createDataFrame(
+        [(1, 7, 10, "tea", "d", "a", 8, 0, "domingo", 1),
+         (2, 7, 10, "tea", "d", "a", 8, 0, "domingo", 0),
+         (3, 7, 10, "tea", "d", "a", 8, 0, "domingo", None)],
+        "order_id long, user_id long, product_id long, product_name string, "
+        "department_name string, aisle_name string, hour_of_day int, day_of_week int, "
+        "day_name string, reordered int")
+    r = gold.product_sales(fact).first()
+    assert (r["total_sales"], r["reorder_rate"]) == (3, 0.5)
