@@ -87,18 +87,26 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def load_batch_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per bronze table and load date: rows, distinct non-null keys, exact repeats and
-    rows with a null key column."""
+    rows with a null key column.
+
+    One scan per table: rows are first grouped on every column (exact repeats
+    collapse on the map side), and all four figures come from that grouped result.
+    Distinct keys are unchanged by the grouping; null keys and repeats are weighted by
+    each group's row count.
+    """
     parts = []
     for name, df in tables.items():
         keys = BRONZE_KEYS[name]
-        per = df.groupBy("load_date").agg(
-            _lines().alias("rows"),
+        groups = df.groupBy(*df.columns).agg(_lines().alias("_n"))
+        per = groups.groupBy("load_date").agg(
+            F.sum("_n").alias("rows"),
             F.count_distinct(*keys).alias("distinct_keys"),
-            F.count_if(_any_null(keys)).alias("null_keys"))
-        reps = duplicate_rows(df, ["load_date"]).select("load_date", "_repeats")
-        parts.append(per.join(reps, "load_date").select(
-            F.lit(name).alias("table_name"), "load_date", "rows", "distinct_keys",
-            F.col("_repeats").cast("bigint").alias("repeats"), "null_keys"))
+            F.sum(F.col("_n") - 1).alias("repeats"),
+            F.coalesce(F.sum(F.when(_any_null(keys), F.col("_n"))), F.lit(0)).alias("null_keys"))
+        parts.append(per.select(
+            F.lit(name).alias("table_name"), "load_date",
+            *[F.col(c).cast("bigint").alias(c)
+              for c in ("rows", "distinct_keys", "repeats", "null_keys")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
