@@ -133,12 +133,19 @@ def order_validation_report(order_loads: DataFrame) -> DataFrame:
 
 
 def conflicting_versions_report(order_loads: DataFrame) -> DataFrame:
-    """Orders whose bronze rows disagree beyond the load date."""
-    version = F.struct(*[c for c in order_loads.columns if c != "load_date"])
-    return (order_loads.filter(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(
-                F.count_distinct(version).alias("versions"), _lines().alias("rows"),
-                F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+    """Orders whose bronze rows disagree beyond the load date.
+
+    Rows are grouped on every column but the load date (nulls equal), then those
+    versions are grouped per order: two plain aggregates, no distinct-count expansion.
+    """
+    version_cols = [c for c in order_loads.columns if c != "load_date"]
+    versions = (order_loads.filter(F.col("order_id").isNotNull())
+                .groupBy(*version_cols).agg(
+                    _lines().alias("_rows"), F.min("load_date").alias("_first"),
+                    F.max("load_date").alias("_last")))
+    return (versions.groupBy("order_id").agg(
+                _lines().alias("versions"), F.sum("_rows").alias("rows"),
+                F.min("_first").alias("first_load"), F.max("_last").alias("last_load"))
             .filter(F.col("versions") >= 2))
 
 
