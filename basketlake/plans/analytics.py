@@ -300,25 +300,42 @@ def basket_size_by_hour(fact: DataFrame) -> DataFrame:
         F.max("n").alias("max_basket"))
 
 
-def repeat_purchase_interval(fact: DataFrame) -> DataFrame:
+def repeat_purchase_interval(fact: DataFrame, block: int = TIMELINE_BLOCK) -> DataFrame:
     """Per product: how many orders pass before a shopper buys it again.
 
     Each shopper's purchases of a product are ordered by order number; every
     consecutive pair gives one interval (difference of order numbers). Per product:
     shoppers who bought it, repeat purchases, and the mean and largest interval
     (null without repeats). The fact must carry ``order_number``; rows with a null
-    shopper or order number are left out. The window covers one shopper's purchases
-    of one product, which is bounded by that shopper's orders.
+    shopper or order number are left out.
+
+    No shopper's purchases need one task: the intervals of one shopper and product
+    telescope, so their sum is last minus first order number and the mean needs only
+    grouped aggregates; the largest interval is the larger of the gaps inside blocks
+    of ``block`` order numbers and the gaps between consecutive blocks.
     """
-    rows = fact.filter(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
-    w = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
-    gaps = rows.select("user_id", "product_id",
-                       (F.col("order_number") - F.lag("order_number").over(w)).alias("gap"))
-    return gaps.groupBy("product_id").agg(
-        F.count_distinct("user_id").alias("shoppers"),
-        F.count("gap").alias("repeats"),
-        F.avg("gap").alias("mean_interval"),
-        F.max("gap").alias("max_interval"))
+    rows = (fact.filter(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
+                .select("user_id", "product_id", "order_id", "order_number",
+                        F.floor(F.col("order_number") / F.lit(block)).alias("_block")))
+    pair = ["user_id", "product_id"]
+    inside = Window.partitionBy(*pair, "_block").orderBy("order_number", "order_id")
+    inner = rows.select(*pair, (F.col("order_number")
+                                - F.lag("order_number").over(inside)).alias("gap"))
+    blocks = rows.groupBy(*pair, "_block").agg(F.min("order_number").alias("_lo"),
+                                                F.max("order_number").alias("_hi"))
+    across = blocks.select(*pair, (F.col("_lo") - F.lag("_hi").over(
+        Window.partitionBy(*pair).orderBy("_block"))).alias("gap"))
+    widest = inner.unionByName(across).groupBy(*pair).agg(F.max("gap").alias("_max"))
+    spans = rows.groupBy(*pair).agg(
+        (F.count(F.lit(1)) - 1).alias("_repeats"),
+        (F.max("order_number") - F.min("order_number")).alias("_span"))
+    per_pair = spans.join(widest, pair, "left")
+    total_repeats = F.sum("_repeats")
+    return per_pair.groupBy("product_id").agg(
+        _lines().alias("shoppers"),
+        total_repeats.cast("bigint").alias("repeats"),
+        F.when(total_repeats > 0, F.sum("_span") / total_repeats).alias("mean_interval"),
+        F.max("_max").alias("max_interval"))
 
 
 # Reference SQL (DuckDB) over the bronze tables.

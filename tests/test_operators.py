@@ -251,3 +251,18 @@ def test_reorder_rate_ignores_null_flags(spark):
         "day_name string, reordered int")
     r = gold.product_sales(fact).first()
     assert (r["total_sales"], r["reorder_rate"]) == (3, 0.5)
+
+
+def test_repeat_interval_blocks_agree(spark):
+    from basketlake.plans.analytics import repeat_purchase_interval
+    # Made-up purchases: one shopper buys product 10 in many orders across blocks.
+    data = [(1, 7, 10, n) for n in (1, 2, 5, 6, 13, 14, 30)]
+    data += [(100 + i, 8, 10, n) for i, n in enumerate((3, 9))] + [(200, 8, 11, 4)]
+    data += [(300, None, 10, 2), (301, 9, 10, None)]
+    fact = spark.createDataFrame(data, "order_id long, user_id long, product_id long, "
+                                       "order_number int")
+    small = {r["product_id"]: tuple(r[1:]) for r in repeat_purchase_interval(fact, 4).collect()}
+    whole = {r["product_id"]: tuple(r[1:]) for r in
+             repeat_purchase_interval(fact, 1 << 20).collect()}
+    assert small == whole
+    assert small[10] == (2, 7, (29 + 6) / 7, 16) and small[11] == (1, 0, None, None)
