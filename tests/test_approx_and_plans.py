@@ -75,3 +75,10 @@ def test_no_python_in_table_jobs(spark):
                audit.order_validation_report(jobs.bronze(spark, data_dir("sf0.001"), "order_loads"))]:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_top_k_rankings_are_limited_before_the_shuffle(spark):
+    for name in ("top_products_per_department", "user_favorite_products"):
+        plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        top = plan.split("Exchange")[0]
+        assert "rank(" in plan and plan.count("WindowGroupLimit") >= 2 and "Window [rank" in top
