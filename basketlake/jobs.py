@@ -451,27 +451,41 @@ def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the incremental loads: the silver definitions applied to
 # the loads before and from the batch date, then merged as each strategy defines.
-def _renamed(cte: str, old: str, new: str) -> str:
-    return cte.replace(f"{old} AS (", f"{new} AS (", 1).replace(f"FROM {old})", f"FROM {new})")
-
-
-AISLE_UPSERT_NULL_SAFE_SQL = f"""WITH
-{_renamed(silver.SILVER_AISLES_CTE.replace("FROM aisle_loads", "FROM (SELECT * FROM aisle_loads WHERE load_date < DATE '2026-06-01') x"), "silver_aisles", "t")},
-{_renamed(silver.SILVER_AISLES_CTE.replace("FROM aisle_loads", "FROM (SELECT * FROM aisle_loads WHERE load_date >= DATE '2026-06-01') x"), "silver_aisles", "s")}
+def _silver_over(cte: str, table: str, where: str, renames: dict[str, str]) -> str:
+    """A silver CTE over only the bronze rows matching ``where``, its names renamed
+    so that two versions can sit in one query."""
+    out = cte.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE {where}) {table}")
+    for old, new in renames.items():
+        out = out.replace(old, new)
+    return out
+
+
+_AISLES_BEFORE = _silver_over(silver.SILVER_AISLES_CTE, "aisle_loads",
+                              "load_date < DATE '2026-06-01'", {"silver_aisles": "t"})
+_AISLES_FROM = _silver_over(silver.SILVER_AISLES_CTE, "aisle_loads",
+                            "load_date >= DATE '2026-06-01'", {"silver_aisles": "s"})
+AISLE_UPSERT_NULL_SAFE_SQL = f"""WITH {_AISLES_BEFORE}, {_AISLES_FROM}
 SELECT * FROM s UNION ALL SELECT * FROM t WHERE aisle_id NOT IN (SELECT aisle_id FROM s)"""
 
-PRODUCT_UPSERT_BATCH_SQL = f"""WITH
-{silver.SILVER_PRODUCTS_CTE.replace("FROM product_loads", "FROM (SELECT * FROM product_loads WHERE load_date < DATE '2026-06-29') x").replace("valid_products", "tv").replace("silver_products AS", "t AS")},
-{silver.SILVER_PRODUCTS_CTE.replace("FROM product_loads", "FROM (SELECT * FROM product_loads WHERE load_date = DATE '2026-06-29') x").replace("valid_products", "sv").replace("silver_products AS", "s AS")}
+_PRODUCTS_BEFORE = _silver_over(silver.SILVER_PRODUCTS_CTE, "product_loads",
+                                "load_date < DATE '2026-06-29'",
+                                {"valid_products": "tv", "silver_products": "t"})
+_PRODUCTS_ON = _silver_over(silver.SILVER_PRODUCTS_CTE, "product_loads",
+                            "load_date = DATE '2026-06-29'",
+                            {"valid_products": "sv", "silver_products": "s"})
+PRODUCT_UPSERT_BATCH_SQL = f"""WITH {_PRODUCTS_BEFORE}, {_PRODUCTS_ON}
 SELECT * FROM s UNION ALL SELECT * FROM t WHERE product_id NOT IN (SELECT product_id FROM s)"""
 
-ORDERS_DYNAMIC_PARTITION_OVERWRITE_SQL = f"""WITH
-{silver.SILVER_ORDERS_CTE.replace("FROM order_loads", "FROM (SELECT * FROM order_loads WHERE load_date < DATE '2026-06-29') x").replace("silver_orders AS", "t AS")},
-{silver.SILVER_ORDERS_CTE.replace("FROM order_loads", "FROM (SELECT * FROM order_loads WHERE load_date = DATE '2026-06-29') x").replace("silver_orders AS", "s AS")}
+_ORDERS_BEFORE = _silver_over(silver.SILVER_ORDERS_CTE, "order_loads",
+                              "load_date < DATE '2026-06-29'", {"silver_orders": "t"})
+_ORDERS_ON = _silver_over(silver.SILVER_ORDERS_CTE, "order_loads",
+                          "load_date = DATE '2026-06-29'", {"silver_orders": "s"})
+ORDERS_DYNAMIC_PARTITION_OVERWRITE_SQL = f"""WITH {_ORDERS_BEFORE}, {_ORDERS_ON}
 SELECT * FROM t WHERE load_date <> DATE '2026-06-29' UNION ALL SELECT * FROM s"""
 
-ORDER_ITEMS_NEW_KEYS_SQL = f"""WITH
-{silver.SILVER_ORDER_ITEMS_CTE.replace("FROM order_item_loads", "FROM (SELECT * FROM order_item_loads WHERE load_date < DATE '2026-06-29') x").replace("silver_order_items AS", "t AS")},
+_ITEMS_BEFORE = _silver_over(silver.SILVER_ORDER_ITEMS_CTE, "order_item_loads",
+                             "load_date < DATE '2026-06-29'", {"silver_order_items": "t"})
+ORDER_ITEMS_NEW_KEYS_SQL = f"""WITH {_ITEMS_BEFORE},
 b AS (SELECT order_id, product_id, add_to_cart_order AS cart_position, reordered, load_date FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, product_id
     ORDER BY add_to_cart_order ASC NULLS LAST, reordered ASC NULLS LAST) AS rn
