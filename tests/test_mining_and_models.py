@@ -148,3 +148,15 @@ def test_reorder_candidates_and_labels_are_exact(spark):
     got = {(r["user_id"], r["product_id"]): r["label"]
            for r in learning.reorder_candidates(fact, s.orders).collect()}
     assert got == {k: int(k in bought) for k in prior}
+
+
+def test_segments_are_separated(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    fact = _fact(spark, "sf0.01", order_cols=("is_first_order", "days_since_prior_order"))
+    seg = learning.customer_segments(fact)
+    users = fact.filter(F.col("user_id").isNotNull()).select("user_id").distinct().count()
+    assert seg.count() == users and seg.select("segment").distinct().count() == 4
+    from pyspark.ml.functions import array_to_vector
+    seg = seg.withColumn("features", array_to_vector("features"))
+    score = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(seg)
+    assert score >= 0.2
