@@ -160,3 +160,15 @@ def test_segments_are_separated(spark):
     seg = seg.withColumn("features", array_to_vector("features"))
     score = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(seg)
     assert score >= 0.2
+
+
+def test_recommendations_hold_up_on_train_orders(spark):
+    s = jobs.Silver(spark, data_dir("sf0.01"))
+    fact = s.fact(order_cols=("eval_set",))
+    prior = fact.filter("eval_set = 'prior'")
+    train = fact.filter("eval_set = 'train'").select("user_id", "product_id").distinct()
+    hits = learning.product_recommendations(prior).join(train, ["user_id", "product_id"]).count()
+    popular = [r[0] for r in prior.groupBy("product_id").count()
+               .orderBy(F.desc("count"), "product_id").limit(10).collect()]
+    baseline = train.filter(F.col("product_id").isin(popular)).count()
+    assert hits >= 0.9 * baseline
