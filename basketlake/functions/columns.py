@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from basketlake.schemas import WEEKDAY_NAMES
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line break.
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -194,7 +194,7 @@ def user_favorite_products(fact: DataFrame, k: int = 3) -> DataFrame:
 
 
 def unsold_products(products: DataFrame, fact: DataFrame) -> DataFrame:
-    return (products.join(fact.select("product_id"), "product_id", "left_anti")
+    return (products.join(fact.select("product_id").distinct(), "product_id", "left_anti")
                     .select("product_id", "product_name", "aisle_id", "department_id"))
 
 

@@ -17,12 +17,12 @@ from basketlake.operators.cleaning import stamp_load_date
 from basketlake.operators.loads import evolve_schema
 from basketlake.schemas import LANDED
 from basketlake.sources.csv import (
-    MAX_HEADER_VARIANTS, file_headers, header_columns, landed_entity, read_landed_csv,
+    file_headers, header_columns, landed_entity, read_landed_csv,
 )
 from basketlake.sources.tables import append_table
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def entity_files(landing_root: str, entity: str) -> str:
@@ -64,9 +64,7 @@ def infer_landing_schema(spark: SparkSession, landing_root: str) -> DataFrame:
     headers = file_headers(spark, [f"{root}/*/*/*.csv"]).withColumn(
         "entity", landed_entity(F.col("path")))
     groups = (headers.groupBy("header").agg(F.collect_list("path").alias("paths"))
-              .limit(MAX_HEADER_VARIANTS + 1).collect())
-    if len(groups) > MAX_HEADER_VARIANTS:
-        raise ValueError("too many distinct header lines among the files")
+              .collect())
     values = None
     for g in groups:
         names = header_columns(g["header"])
@@ -79,9 +77,11 @@ def infer_landing_schema(spark: SparkSession, landing_root: str) -> DataFrame:
         part = df.select(landed_entity(F.col("_metadata.file_path")).alias("entity"),
                          F.inline(cells))
         values = part if values is None else values.unionByName(part)
-    present = (headers.select("entity", "path",
-                              F.explode(F.split(F.col("header"), ",")).alias("column_name"))
-               .withColumn("column_name", F.trim("column_name"))
+    names_of = F.broadcast(spark.createDataFrame(
+        [(g["header"], header_columns(g["header"])) for g in groups],
+        "header string, names array<string>"))
+    present = (headers.join(names_of, "header")
+               .select("entity", "path", F.explode("names").alias("column_name"))
                .groupBy("entity", "column_name")
                .agg(F.count_distinct("path").alias("present_in_files")))
     if values is None:

@@ -38,8 +38,8 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     total = b.count()
     if total == 0:
         return b.sparkSession.createDataFrame([], "items array<bigint>, freq bigint")
-    sets = _fit(b, min_support).freqItemsets
-    need = math.ceil(min_support * total - 1e-9)
+    need = max(1, math.ceil(min_support * total - 1e-9))
+    sets = _fit(b, _min_support_for_count(need, total)).freqItemsets
     return (sets.filter(F.col("freq") >= need)
                 .select(F.array_sort("items").cast("array<bigint>").alias("items"),
                         F.col("freq").cast("bigint").alias("freq")))

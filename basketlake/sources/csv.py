@@ -23,10 +23,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 # ``<entity>/<yyyy-mm-dd>/<file>.csv`` at the end of a landed file's path.
 _LANDED_PATH = r"([^/]+)/(\d{4}-\d{2}-\d{2})/[^/]+$"
 
-# More distinct header lines than this within one read means the files are not
-# landed files of one entity; refuse rather than plan an unbounded number of reads.
-MAX_HEADER_VARIANTS = 1000
-
 
 def _reader(spark: SparkSession, sep: str = ","):
     return (spark.read
@@ -94,9 +90,7 @@ def read_landed_csv(spark: SparkSession, paths: list[str], schema: StructType,
         raise ValueError("no files to read")
     groups = (file_headers(spark, paths)
               .groupBy("header").agg(F.collect_list("path").alias("paths"))
-              .limit(MAX_HEADER_VARIANTS + 1).collect())
-    if len(groups) > MAX_HEADER_VARIANTS:
-        raise ValueError("too many distinct header lines among the files")
+              .collect())
     declared = {f.name: f for f in schema.fields}
     parts = []
     for g in groups:

@@ -7,14 +7,12 @@ replaced in full.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basketlake.operators.dedup import drop_duplicates
 from basketlake.operators.loads import append_new_keys, upsert_all, upsert_changed
-from basketlake.session import work_root
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -27,12 +25,46 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and a function that makes its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``. A replacement that was interrupted while names
+    were changing is undone or completed first. Errors other than a missing folder are raised."""
+    path = path.rstrip("/")
+    fs, at = _file_system(spark, path)
+    table, spare, moved = at(path), at(f"{path}.spare"), at(f"{path}.moved")
+    if fs.exists(moved):
+        _rename(fs, moved, spare if fs.exists(table) else table)
+    return fs.exists(table)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a stored table, also by rows computed from itself, and return the new one.
+
+    The rows are first written in full to the folder ``<path>.spare``; then the folders change names.
+    A crash at any moment leaves the old or the new table whole, and the next
+    :func:`table_exists` puts its name right. The old table stays as the spare, which the
+    next replacement overwrites. One writer at a time.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    exists = table_exists(spark, path)
+    df.write.mode("overwrite").parquet(f"{path}.spare")
+    fs, at = _file_system(spark, path)
+    if exists:
+        _rename(fs, at(path), at(f"{path}.moved"))
+    _rename(fs, at(f"{path}.spare"), at(path))
+    if exists:
+        _rename(fs, at(f"{path}.moved"), at(f"{path}.spare"))
+    return read_table(spark, path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -96,12 +128,10 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def compact_table(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite a stored table without exact repeated rows (nulls equal), in place of
-    its old files; every distinct row is kept. The distinct rows are checkpointed
-    first, which cuts the lineage back to the files being replaced."""
-    work_root(spark)
-    distinct = drop_duplicates(read_table(spark, path)).checkpoint(eager=True)
-    distinct.write.mode("overwrite").parquet(path)
-    return read_table(spark, path)
+    its old files; every distinct row is kept, also if the rewrite is interrupted."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(path)
+    return replace_table(drop_duplicates(read_table(spark, path)), path)
 
 
 def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy: str,
@@ -115,15 +145,11 @@ def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy:
     * ``"upsert_all"`` inserts new keys and replaces matched rows in full;
     * ``"append_new_keys"`` appends only keys not yet stored, and never rewrites.
 
-    An upsert computes the new state from the stored one, so that state is first
-    checkpointed to the shared checkpoint folder (which cuts the lineage back to
-    the files about to be replaced), then written over the table. The replacement
-    is single-writer and not atomic: a crash during the final write leaves the table
-    to be rebuilt from bronze, which every silver table can be.
+    An upsert computes the new state from the stored one and replaces the table by it; see
+    :func:`replace_table` for what an interruption leaves.
     """
     if not table_exists(spark, path):
-        source.write.mode("overwrite").parquet(path)
-        return read_table(spark, path)
+        return replace_table(source, path)
     target = read_table(spark, path)
     if strategy == "append_new_keys":
         rows = append_new_keys(target, source, keys, order_by or [])
@@ -135,7 +161,4 @@ def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy:
         state = upsert_all(target, source, keys)
     else:
         raise ValueError(f"unknown load strategy: {strategy}")
-    work_root(spark)
-    staged = state.checkpoint(eager=True)
-    staged.write.mode("overwrite").parquet(path)
-    return read_table(spark, path)
+    return replace_table(state, path)

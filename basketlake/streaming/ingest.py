@@ -107,12 +107,18 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_
         .write.mode("overwrite").parquet(f"{root}/{LOG}/ingest-{batch_id:08d}"))
 
 
+# A file copied with its old timestamp is new all the same. By default Spark skips files a
+# week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
+
+
 def ingest_new_files(spark: SparkSession, landing_root: str, bronze_root: str,
                         checkpoint: str, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
     """Append every landed file not yet ingested to its entity's bronze table, then
     stop (an ``availableNow`` run); returns the whole ingest log."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+             .option("maxFileAge", MAX_FILE_AGE)
              .load(f"{landing_root.rstrip('/')}/*/*/*.csv")
              .select("path"))
     query = (files.writeStream

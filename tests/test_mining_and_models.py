@@ -114,13 +114,16 @@ def _plain_gap_features(orders):
     orders = orders.filter(F.col("user_id").isNotNull())
     w = Window.partitionBy("user_id").orderBy(F.col("order_number").asc_nulls_last(), "order_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    gap = F.when(F.col("is_first_order") == 0, F.col("days_since_prior_order"))
+    prior = F.col("eval_set") == "prior"
+    gap = F.when(prior & (F.col("is_first_order") == 0), F.col("days_since_prior_order"))
+    # Only prior orders are history; their gaps may be null.
+    history = F.collect_list(F.when(prior, F.struct(gap.alias("gap")))).over(before)
     return orders.select(
         "order_id", F.avg(gap).over(before).alias("prev_mean_gap"),
         F.stddev_samp(gap).over(before).alias("prev_std_gap"),
-        F.lag(gap, 1).over(w).alias("last_gap"), F.lag(gap, 2).over(w).alias("last_gap_2"),
-        F.count(F.lit(1)).over(before).alias("prev_orders"),
-        F.max(gap).over(before).alias("prev_max_gap"))
+        F.get(history, F.size(history) - 1)["gap"].alias("last_gap"),
+        F.get(history, F.size(history) - 2)["gap"].alias("last_gap_2"),
+        F.size(history).alias("prev_orders"), F.max(gap).over(before).alias("prev_max_gap"))
 
 
 def test_blocked_history_features_equal_plain_windows(spark):

@@ -1,6 +1,7 @@
 """Operators on small hand-made rows, odd cases included."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -10,10 +11,13 @@ from basketlake.operators.cleaning import (
 from basketlake.operators.loads import (
     append_new_keys, evolve_schema, upsert_all, upsert_changed,
 )
+from basketlake.functions.columns import int_from_text
 from basketlake.plans import audit, gold, silver
+from basketlake.plans.mining import frequent_itemsets
 from basketlake.sources.csv import read_csv
 from basketlake.sources.tables import (
     create_or_load, export_csv, overwrite_partitions, read_exported_csv, read_table,
+    replace_table, table_exists,
 )
 
 D1, D2 = dt.date(2026, 1, 5), dt.date(2026, 1, 12)
@@ -266,3 +270,28 @@ def test_repeat_interval_blocks_agree(spark):
              repeat_purchase_interval(fact, 1 << 20).collect()}
     assert small == whole
     assert small[10] == (2, 7, (29 + 6) / 7, 16) and small[11] == (1, 0, None, None)
+
+
+def test_interrupted_replacement_keeps_every_row(spark, scratch):
+    path = f"{scratch}/table"
+    replace_table(spark.range(3), path)
+    replace_table(read_table(spark, path).selectExpr("id + 10 AS id"), path)
+    # Stopped after the old table moved away: it comes back.
+    os.rename(path, f"{path}.moved")
+    assert table_exists(spark, path)
+    assert {r.id for r in read_table(spark, path).collect()} == {10, 11, 12}
+    # Stopped before the old table became the spare: the new one stays.
+    os.rename(f"{path}.spare", f"{path}.moved")
+    assert table_exists(spark, path) and not os.path.exists(f"{path}.moved")
+    assert {r.id for r in read_table(spark, path).collect()} == {10, 11, 12}
+
+
+def test_final_line_break_is_no_integer(spark):
+    df = spark.createDataFrame([("5\n",), ("5 ",)], "t string")
+    assert [r[0] for r in df.select(int_from_text("t")).collect()] == [None, 5]
+
+
+def test_itemsets_exactly_at_the_threshold(spark):
+    fact = spark.range(100).selectExpr("id AS order_id", "IF(id < 7, 1, 2) AS product_id")
+    assert {tuple(r["items"]): r.freq for r in frequent_itemsets(fact, 0.07).collect()} == {
+        (1,): 7, (2,): 93}
