@@ -21,6 +21,8 @@ from basketlake.llm.stored import with_columns
 from basketlake.llm.textops import LOWER, Slice, byte_slices
 
 FEATURES = 1 << 16
+#: The texts of a slice go through the Viterbi pass together; each step costs the same for all.
+SLICE_BYTES = 4 << 20
 UNKNOWN = "und"
 
 #: First code points of script ranges; a range ends where the next one begins. Ranges called
@@ -188,7 +190,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text
     def label(batch: pa.RecordBatch) -> list[pa.Array]:
         model = shared.value
         predicted, share, spans = [], [], []
-        for piece in byte_slices(batch[text_col]):
+        for piece in byte_slices(batch[text_col], SLICE_BYTES):
             words = _letters(piece)
             known = bool(len(words.starts) and model.languages)
             if known:

@@ -34,6 +34,8 @@ from basketlake.llm.textops import RangeHasher, Slice, byte_slices, mix
 
 GROUP = 8
 RUN_SUFFIXES = 50_000
+#: Finding anchors takes many times the memory of the text.
+SLICE_BYTES = 1 << 19
 
 
 def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _anchor_table(source: DataFrame, length: int) -> DataFrame:
     n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def cores(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for piece in byte_slices(batch["text"]):
+        for piece in byte_slices(batch["text"], SLICE_BYTES):
             _, at, _, _ = _anchors(piece, length)
             yield RangeHasher(piece.data)(at, at + core)
 
@@ -90,7 +92,7 @@ def _anchor_table(source: DataFrame, length: int) -> DataFrame:
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in byte_slices(batch["text"]):
+            for piece in byte_slices(batch["text"], SLICE_BYTES):
                 text, at, near, far = _anchors(piece, length)
                 hasher = RangeHasher(piece.data)
                 hashes = hasher(at, at + core)

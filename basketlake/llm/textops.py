@@ -1,7 +1,7 @@
 """Words, lines and shingles of many texts at once, as 64-bit hashes in NumPy arrays.
 
 Texts arrive as Arrow string arrays. Their UTF-8 bytes are hashed in place, in slices of
-a few megabytes, so no Python object is made for a word.
+two megabytes, so no Python object is made for a word.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -65,7 +65,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) <= n:
-        size = max(n + 1, SLICE_BYTES + 1)
+        size = n + 1 + n // 4
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1
