@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.cleaning import conform_to_dictionary
 from basketlake.operators.loads import append_new_keys
-from basketlake.plans import analytics, approx, audit, gold, learning, mining, silver
+from basketlake.plans import analytics, approx, audit, gold, learning, mining, planning, silver
 from basketlake.schemas import SILVER
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
     append_table, compact_table, create_or_load, overwrite_partitions, overwrite_table,
-    read_table,
+    read_table, replace_table,
 )
 
 
@@ -29,34 +30,42 @@ def bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Silver:
-    """The five silver tables built lazily from one folder of bronze tables."""
+    """The five silver tables built lazily from one folder of bronze tables, each with exactly
+    its declared columns. ``before`` leaves out loads from that date on."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, before: str | None = None):
         self.spark = spark
         self.dir = tables_dir
+        self.before = before
 
     def _b(self, name: str) -> DataFrame:
-        return bronze(self.spark, self.dir, name)
+        loads = bronze(self.spark, self.dir, name)
+        return _before(loads, self.before) if self.before else loads
 
     @property
     def aisles(self) -> DataFrame:
-        return silver.silver_aisles(self._b("aisle_loads"))
+        return conform_to_dictionary(silver.silver_aisles(self._b("aisle_loads")),
+                                     SILVER["silver_aisles"])
 
     @property
     def departments(self) -> DataFrame:
-        return silver.silver_departments(self._b("department_loads"))
+        return conform_to_dictionary(silver.silver_departments(self._b("department_loads")),
+                                     SILVER["silver_departments"])
 
     @property
     def products(self) -> DataFrame:
-        return silver.silver_products(self._b("product_loads"))
+        return conform_to_dictionary(silver.silver_products(self._b("product_loads")),
+                                     SILVER["silver_products"])
 
     @property
     def orders(self) -> DataFrame:
-        return silver.silver_orders(self._b("order_loads"))
+        return conform_to_dictionary(silver.silver_orders(self._b("order_loads")),
+                                     SILVER["silver_orders"])
 
     @property
     def order_items(self) -> DataFrame:
-        return silver.silver_order_items(self._b("order_item_loads"))
+        return conform_to_dictionary(silver.silver_order_items(self._b("order_item_loads")),
+                                     SILVER["silver_order_items"])
 
     def fact(self, order_cols: tuple[str, ...] = (),
              item_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -114,12 +123,12 @@ def _stored_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def _stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_fact(spark: SparkSession, tables_dir: str, **extra: tuple[str, ...]) -> DataFrame:
     """The fact written once to the run folder and read back, for jobs that read it
     several times (each then scans the stored columns instead of repeating the
     joins). A job with one aggregate builds it from the fact's plan directly and
     stores only the aggregate."""
-    return _stored_gold(spark, Silver(spark, tables_dir).fact(), "order_fact")
+    return _stored_gold(spark, Silver(spark, tables_dir).fact(**extra), "order_fact")
 
 
 def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +252,7 @@ def eval_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_basket_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of baskets holding at least one product of each department."""
-    return analytics.department_basket_share(Silver(spark, tables_dir).fact())
+    return analytics.department_basket_share(_stored_fact(spark, tables_dir))
 
 
 def hourly_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,6 +379,25 @@ def order_items_new_keys(spark: SparkSession, tables_dir: str,
     return appended
 
 
+def order_fact_changes(spark: SparkSession, tables_dir: str,
+                       since: str = "2026-06-29") -> DataFrame:
+    """Store the fact of the loads before ``since``, bring it up to date with the later loads and
+    return the changed lines, which are stored for tables further down."""
+    path = f"{new_run_dir(spark, 'gold')}/order_fact"
+    overwrite_table(Silver(spark, tables_dir, before=since).fact(), path)
+    return refresh_fact(spark, path, Silver(spark, tables_dir).fact())
+
+
+def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
+    """Turn the fact stored at ``path`` into ``fact`` and return the stored changes. Without
+    any, the table is left alone."""
+    stored = read_table(spark, path)
+    changes = _stored_gold(spark, gold.fact_changes(stored, fact), "order_fact_changes")
+    if not changes.isEmpty():
+        replace_table(gold.apply_changes(stored, changes), path)
+    return changes
+
+
 # Audits and profiles --------------------------------------------------------------------
 
 BRONZE_NAMES = ["aisle_loads", "department_loads", "product_loads", "order_loads",
@@ -544,25 +572,25 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, single_file: bool = Fa
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """Product sets bought together in at least a share of baskets."""
-    return mining.frequent_itemsets(Silver(spark, tables_dir).fact(), min_support)
+    return mining.frequent_itemsets(_stored_fact(spark, tables_dir), min_support)
 
 
 def product_pair_counts(spark: SparkSession, tables_dir: str, min_orders: int = 50) -> DataFrame:
     """Pairs of products found together in at least a number of orders."""
-    return mining.product_pair_counts(Silver(spark, tables_dir).fact(), min_orders)
+    return mining.product_pair_counts(_stored_fact(spark, tables_dir), min_orders)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 50,
                       min_confidence: float = 0.1) -> DataFrame:
     """Rules 'buyers of A also buy B' with support, confidence and lift."""
-    return mining.association_rules(Silver(spark, tables_dir).fact(), min_orders, min_confidence)
+    return mining.association_rules(_stored_fact(spark, tables_dir), min_orders, min_confidence)
 
 
 def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on shoppers not held out, store the fitted model in the run folder, score
     every candidate."""
     s = Silver(spark, tables_dir)
-    fact = s.fact(order_cols=("eval_set", "order_number"))
+    fact = _stored_fact(spark, tables_dir, order_cols=("eval_set", "order_number"))
     model_path = f"{new_run_dir(spark, 'models')}/reorder_model"
     return learning.reorder_prediction(fact, s.orders, model_path)
 
@@ -572,17 +600,29 @@ def next_order_gap_prediction(spark: SparkSession, tables_dir: str) -> DataFrame
     return learning.next_order_gap_prediction(Silver(spark, tables_dir).orders)
 
 
+def next_order_gap_prediction_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until the next order of each department's buyers, to time replenishment offers."""
+    s = Silver(spark, tables_dir)
+    return planning.next_order_gap_by_department(
+        learning.next_order_gap_prediction(s.orders), s.fact(order_cols=("eval_set",)))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected order lines per product for the coming load, with a backtest over the last four."""
+    return planning.product_demand_forecast(Silver(spark, tables_dir).order_items)
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shopper segments from order frequency, gaps, basket size, reorders and department mix."""
-    fact = Silver(spark, tables_dir).fact(order_cols=("is_first_order", "days_since_prior_order"))
+    fact = _stored_fact(spark, tables_dir, order_cols=("is_first_order", "days_since_prior_order"))
     return learning.customer_segments(fact)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten recommended products per shopper from implicit matrix factorisation."""
-    return learning.product_recommendations(Silver(spark, tables_dir).fact())
+    return learning.product_recommendations(_stored_fact(spark, tables_dir))
 
 
 def product_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A vector per product learned from baskets read as sentences."""
-    return learning.product_embeddings(Silver(spark, tables_dir).fact(item_cols=("cart_position",)))
+    return learning.product_embeddings(_stored_fact(spark, tables_dir, item_cols=("cart_position",)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlake.functions.columns import invalid_int_flag, normalized_name, weekday_name
+from basketlake.functions.columns import invalid_int_flag, weekday_name
 
 
 def stamp_load_date(df: DataFrame, load_date: dt.date | str) -> DataFrame:
@@ -28,11 +28,6 @@ def rename_and_select(df: DataFrame, mapping: dict[str, str],
     return out.select(*keep) if keep is not None else out
 
 
-def normalize_text(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Strip outer spaces and lower-case the given text columns."""
-    return df.withColumns({c: normalized_name(c) for c in cols})
-
-
 def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Replace nulls in the given columns with the given values."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})

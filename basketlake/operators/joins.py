@@ -1,6 +1,6 @@
 """Joins with a checked broadcast.
 
-A side is broadcast only after its row count has been measured under a bound; above
+A side is broadcast only after its size has been measured under a bound; above
 the bound the join is left to Spark's shuffle strategies (sort-merge with adaptive
 skew splitting), so a dimension that grows with the data never overwhelms executors.
 """
@@ -9,31 +9,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Upper bound on rows for a side that is broadcast. A product dimension row is a
-# few hundred bytes, so this keeps a broadcast well under a few hundred megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Largest side that is broadcast.
+BROADCAST_MAX_BYTES = 256 << 20
+_ROW_OVERHEAD = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def data_bytes(df: DataFrame) -> int:
+    """Size of the rows in memory: texts by their length, other values as eight bytes."""
+    width = F.lit(_ROW_OVERHEAD)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+        width = width + 8
+    return df.agg(F.sum(width.cast("long"))).first()[0] or 0
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large. Persist ``df`` first when it is costly to
-    compute, so the join reuses the rows the check produced.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df`` unchanged.
+
+    The size is one aggregate over all of ``df``, summed within each partition first. Persist
+    ``df`` when it is costly to compute, so the join reuses the rows that the check produced.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if data_bytes(df) <= max_bytes else df
 
 
 def join_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner join of order lines to orders on ``order_id``; both sides are large, so
     Spark shuffles both on the key (or broadcasts at run time if one is small)."""
     return items.join(orders, on="order_id", how="inner")
-
-
-def join_dimensions(df: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Chain of inner joins to dimensions, each on its key, broadcast when small."""
-    for dim, key in dims:
-        df = df.join(broadcast_if_small(dim), on=key, how="inner")
-    return df

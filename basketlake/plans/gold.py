@@ -51,6 +51,30 @@ def order_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     return join_orders(lines, heads).select(*FACT_COLUMNS, *order_cols, *item_cols)
 
 
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The lines in which two versions of the fact differ, nulls being equal: ``change`` is
+    ``insert``, ``delete`` or ``update``, the other columns are the new line's (a deleted
+    line's old ones)."""
+    line = F.struct(*FACT_COLUMNS)
+    keys = ["order_id", "product_id"]
+    both = (old.select(*keys, line.alias("was"))
+            .join(new.select(*keys, line.alias("now")), keys, "full_outer")
+            .where(~F.col("was").eqNullSafe(F.col("now"))))
+    change = (F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "delete")
+              .otherwise("update"))
+    return both.select(change.alias("change"), F.coalesce("now", "was").alias("line")).select(
+        "line.order_id", "line.product_id", "change",
+        *[f"line.{c}" for c in FACT_COLUMNS if c not in keys])
+
+
+def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact after the lines of :func:`fact_changes` have been brought in."""
+    kept = fact.join(changes.select("order_id", "product_id"), ["order_id", "product_id"],
+                     "left_anti")
+    return kept.select(*FACT_COLUMNS).unionByName(
+        changes.where("change <> 'delete'").select(*FACT_COLUMNS))
+
+
 def product_sales(fact: DataFrame) -> DataFrame:
     """Best sellers: order lines per product and the share that were reorders
     (mean of the flag over non-null values)."""

@@ -1,10 +1,8 @@
 """Basket mining: frequent product sets, co-purchase counts and association rules.
 
-All three use Spark ML's FP-growth (parallel FP-trees): each basket is split into
-conditional baskets per item group, and each group's tree is mined in one task.
-Nothing ever lists every pair of products inside an order; work and output grow with
-the number of frequent sets, which the support threshold bounds. A basket is one
-order's distinct products, gathered per order (bounded by what one cart holds).
+Sets of any size come from Spark ML's FP-growth (parallel FP-trees). Pairs need no trees: products
+sold in too few orders are dropped first, and the lines that are left are joined to themselves on
+the order. Every function reads its input more than once, so pass a stored fact.
 """
 
 from __future__ import annotations
@@ -27,11 +25,6 @@ def _min_support_for_count(min_orders: int, total: int) -> float:
     return max(min_orders - 0.5, 0.5) / total
 
 
-def _fit(basket_df: DataFrame, min_support: float, min_confidence: float = 0.0):
-    return FPGrowth(itemsCol="items", minSupport=min_support,
-                    minConfidence=min_confidence).fit(basket_df)
-
-
 def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set in at least ``min_support`` of baskets, with its basket count."""
     b = baskets(fact)
@@ -39,43 +32,46 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     if total == 0:
         return b.sparkSession.createDataFrame([], "items array<bigint>, freq bigint")
     need = max(1, math.ceil(min_support * total - 1e-9))
-    sets = _fit(b, _min_support_for_count(need, total)).freqItemsets
+    sets = FPGrowth(itemsCol="items",
+                    minSupport=_min_support_for_count(need, total)).fit(b).freqItemsets
     return (sets.filter(F.col("freq") >= need)
                 .select(F.array_sort("items").cast("array<bigint>").alias("items"),
                         F.col("freq").cast("bigint").alias("freq")))
 
 
+def _counted_pairs(fact: DataFrame, min_orders: int) -> DataFrame:
+    """Product pairs in at least ``min_orders`` orders, with the orders of the pair and of
+    each product. A pair is never more frequent than its rarer product, so the join only
+    sees products that can still be part of a result."""
+    lines = fact.select("order_id", "product_id").distinct()
+    sold = lines.groupBy("product_id").agg(F.count("*").alias("sold")).where(
+        F.col("sold") >= min_orders)
+    lines = lines.join(sold, "product_id")
+    first, second = (lines.select("order_id", F.col("product_id").alias(f"product_{x}"),
+                                  F.col("sold").alias(f"sold_{x}")) for x in "ab")
+    return (first.join(second, "order_id").where("product_a < product_b")
+            .groupBy("product_a", "product_b", "sold_a", "sold_b")
+            .agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
+
+
 def product_pair_counts(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders."""
-    b = baskets(fact)
-    total = b.count()
-    if total == 0:
-        return b.sparkSession.createDataFrame([], "product_a bigint, product_b bigint, orders bigint")
-    sets = _fit(b, _min_support_for_count(min_orders, total)).freqItemsets
-    pairs = sets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    items = F.array_sort("items")
-    return pairs.select(items[0].cast("bigint").alias("product_a"),
-                        items[1].cast("bigint").alias("product_b"),
-                        F.col("freq").cast("bigint").alias("orders"))
+    return _counted_pairs(fact, min_orders).select(
+        F.col("product_a").cast("bigint").alias("product_a"),
+        F.col("product_b").cast("bigint").alias("product_b"), "orders")
 
 
 def association_rules(fact: DataFrame, min_orders: int = 50,
                       min_confidence: float = 0.1) -> DataFrame:
     """Single-product rules A -> C held by at least ``min_orders`` baskets, with
     support, confidence and lift over all baskets."""
-    b = baskets(fact)
-    total = b.count()
-    if total == 0:
-        return b.sparkSession.createDataFrame(
-            [], "antecedent bigint, consequent bigint, support double, confidence double, "
-                "lift double")
-    model = _fit(b, _min_support_for_count(min_orders, total), min_confidence)
-    rules = model.associationRules.filter(
-        (F.size("antecedent") == 1) & (F.size("consequent") == 1)
-        & (F.round(F.col("support") * total) >= min_orders)
-        & (F.col("confidence") >= min_confidence))
-    return rules.select(F.col("antecedent")[0].cast("bigint").alias("antecedent"),
-                        F.col("consequent")[0].cast("bigint").alias("consequent"),
-                        F.col("support").cast("double").alias("support"),
-                        F.col("confidence").cast("double").alias("confidence"),
-                        F.col("lift").cast("double").alias("lift"))
+    total = F.lit(float(max(1, fact.select("order_id").distinct().count())))
+    pairs = _counted_pairs(fact, min_orders)
+    rules = pairs.select(F.explode(F.array(*(
+        F.struct(F.col(f"product_{x}").cast("bigint").alias("antecedent"),
+                 F.col(f"product_{y}").cast("bigint").alias("consequent"),
+                 (F.col("orders") / total).alias("support"),
+                 (F.col("orders") / F.col(f"sold_{x}")).alias("confidence"),
+                 (F.col("orders") * total / (F.col("sold_a") * F.col("sold_b"))).alias("lift"))
+        for x, y in ("ab", "ba")))).alias("rule")).select("rule.*")
+    return rules.where(F.col("confidence") >= min_confidence)

@@ -78,14 +78,6 @@ SILVER = {
         ("load_date", DateType())),
 }
 
-SILVER_KEYS = {
-    "silver_aisles": ["aisle_id"],
-    "silver_departments": ["department_id"],
-    "silver_products": ["product_id"],
-    "silver_orders": ["order_id"],
-    "silver_order_items": ["order_id", "product_id"],
-}
-
 ORDER_FACT = _schema(
     ("order_id", LongType()), ("user_id", LongType()), ("product_id", LongType()),
     ("product_name", StringType()), ("department_name", StringType()),

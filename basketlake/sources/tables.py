@@ -84,10 +84,12 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str,
     """Write partitioned by ``by``.
 
     Dynamic mode replaces only the partitions present in ``df`` and leaves every
-    other stored partition untouched; static mode replaces the whole table.
+    other stored partition untouched; static mode replaces the whole table. Rows are
+    gathered by partition first, so that each has few files; adaptive execution splits
+    a partition that is too large for one task.
     """
     by = [by] if isinstance(by, str) else list(by)
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
        .partitionBy(*by).parquet(path))
 
