@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer first cuts a text into words and then encodes each word by
 itself. Corpora repeat their words, so each distinct word is encoded once per Python worker
-and looked up afterwards. Texts that cannot be cut at single spaces go to the library whole.
+and looked up afterwards. New words are encoded together, which costs half as much as one call for
+each. Texts that cannot be cut at single spaces go to the library whole.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 #: A space before more white space, or at the end, belongs to a run that is one word.
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _CACHED_WORDS = 500_000
+_WORDS_AT_ONCE = 1000
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class TextEncoder:
@@ -28,13 +32,32 @@ class TextEncoder:
         #: The smallest unsigned type that holds every id, little-endian.
         self.dtype = np.dtype("<u4" if wide else "<u2")
         spec = self._tokenizer.pre_tokenizer
-        self._by_word = type(spec).__name__ == "ByteLevel" and self._tokenizer.normalizer is None
+        self._by_word = (type(spec).__name__ == "ByteLevel" and self._tokenizer.normalizer is None
+                         and not any(" " in x for x in self._added))
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._words: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.dtype).tobytes()
                 for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _spaced(self, words: list[str]) -> list[bytes]:
+        """The ids of words that each begin with a space and hold no other."""
+        encoded = []
+        for a in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[a:a + _WORDS_AT_ONCE]
+            joined = self._tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            ids = np.array(joined[0].ids, self.dtype)
+            starts = np.flatnonzero(self._opens_word[ids])
+            if len(starts) != len(some):  # the vocabulary writes spaces in another way
+                encoded += self._whole(some)
+                continue
+            data, cuts = ids.tobytes(), (np.append(starts, len(ids)) * ids.itemsize).tolist()
+            encoded += [data[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        return encoded
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of a ``dtype`` array. A null has none."""
         cut: list[list[str] | None] = []
@@ -52,8 +75,11 @@ class TextEncoder:
                 words = ([first] if first else []) + [" " + x for x in rest]
                 cut.append(words)
                 new.update(words)
-        missing = list(new.difference(self._words))
-        self._words.update(zip(missing, self._whole(missing), strict=True))
+        missing = new.difference(self._words)
+        spaced = [x for x in missing if x[0] == " "]
+        first = [x for x in missing if x[0] != " "]
+        self._words.update(zip(spaced, self._spaced(spaced), strict=True))
+        self._words.update(zip(first, self._whole(first), strict=True))
         known = self._words.__getitem__
         return [self._whole([text])[0] if words is None else b"".join(map(known, words))
                 for text, words in zip(texts, cut, strict=True)]
