@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 #: Largest side that is broadcast.
 BROADCAST_MAX_BYTES = 256 << 20
@@ -17,11 +17,14 @@ _ROW_OVERHEAD = 32
 
 
 def data_bytes(df: DataFrame) -> int:
-    """Size of the rows in memory: texts by their length, other values as eight bytes."""
+    """Size of the rows in memory: texts by their length, other values and the
+    elements of arrays as eight bytes."""
     width = F.lit(_ROW_OVERHEAD)
     for field in df.schema.fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
             width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            width = width + 8 * F.coalesce(F.array_size(F.col(f"`{field.name}`")), F.lit(0))
         width = width + 8
     return df.agg(F.sum(width.cast("long"))).first()[0] or 0
 

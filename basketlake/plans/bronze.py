@@ -17,7 +17,7 @@ from basketlake.operators.cleaning import stamp_load_date
 from basketlake.operators.loads import evolve_schema
 from basketlake.schemas import LANDED
 from basketlake.sources.csv import (
-    file_headers, header_columns, landed_entity, read_landed_csv,
+    file_headers, files_by_header, header_columns, landed_entity, read_landed_csv, read_rows,
 )
 from basketlake.sources.tables import append_table
 
@@ -63,18 +63,15 @@ def infer_landing_schema(spark: SparkSession, landing_root: str) -> DataFrame:
     root = landing_root.rstrip("/")
     headers = file_headers(spark, [f"{root}/*/*/*.csv"]).withColumn(
         "entity", landed_entity(F.col("path")))
-    groups = (headers.groupBy("header").agg(F.collect_list("path").alias("paths"))
-              .collect())
+    groups = files_by_header(headers)
     values = None
     for g in groups:
         names = header_columns(g["header"])
         schema = StructType([StructField(n, StringType(), True) for n in names])
-        df = (spark.read.schema(schema).option("header", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .csv(g["paths"]))
+        df = read_rows(spark, g, schema)
         cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("value"))
                           for n in names])
-        part = df.select(landed_entity(F.col("_metadata.file_path")).alias("entity"),
+        part = df.select(landed_entity(F.col("source_file")).alias("entity"),
                          F.inline(cells))
         values = part if values is None else values.unionByName(part)
     names_of = F.broadcast(spark.createDataFrame(

@@ -5,10 +5,10 @@ are comma-separated; a field in double quotes may hold commas and outer spaces,
 quotes inside it stand for one, and a quote left open runs to the end of its line;
 empty lines are skipped and a carriage return ending a line is dropped; missing
 trailing fields are null, and an empty field or a value not of the column's type is
-null. Spark's own CSV reader (single-line mode, permissive) implements these rules;
-the functions here only choose its options and map each file's header to the
-declared schema, so files whose header gained a column (such as ``unit_size``) are
-read by name, not by position.
+null. Spark's own CSV reader (single-line mode, permissive) implements these rules but for
+one: it skips lines of white space only, which are rows here, so files that have some are
+read for them once more. Each file's header is mapped to the declared schema, so files
+whose header gained a column (such as ``unit_size``) are read by name, not by position.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from __future__ import annotations
 import csv as _csv
 import io
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # ``<entity>/<yyyy-mm-dd>/<file>.csv`` at the end of a landed file's path.
 _LANDED_PATH = r"([^/]+)/(\d{4}-\d{2}-\d{2})/[^/]+$"
+# Lines that Spark's CSV reader takes for empty although they hold something.
+_WHITE_LINE = r"\A[\x00-\x20]+\z"
 
 
 def _reader(spark: SparkSession, sep: str = ","):
@@ -56,7 +58,8 @@ def landed_date(path: Column) -> Column:
 
 
 def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """First line of each file, as ``(path, header)``, in one distributed scan.
+    """``(path, header, has_white_lines)`` of each file, in one distributed scan: its first
+    line, and whether it holds lines of white space only.
 
     Only the split that starts at byte 0 of a file holds its first line, and within
     that split the line with the smallest row position comes first.
@@ -66,9 +69,28 @@ def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"))
-    return (text.filter(F.col("block_start") == 0)
-                .groupBy("path")
-                .agg(F.min_by("value", "pos").alias("header")))
+    return text.groupBy("path").agg(
+        F.expr("min_by(value, pos) FILTER (WHERE block_start = 0)").alias("header"),
+        F.bool_or(F.col("value").rlike(_WHITE_LINE)).alias("has_white_lines"))
+
+
+def files_by_header(headers: DataFrame) -> list[Row]:
+    """``header``, its ``paths`` and those among them with ``white`` lines, per distinct header."""
+    return headers.groupBy("header").agg(
+        F.collect_list("path").alias("paths"),
+        F.collect_list(F.when(F.col("has_white_lines"), F.col("path"))).alias("white")).collect()
+
+
+def read_rows(spark: SparkSession, group: Row, schema: StructType) -> DataFrame:
+    """All rows of files with the same header, and the ``source_file`` of each."""
+    path = F.col("_metadata.file_path").alias("source_file")
+    rows = _reader(spark).schema(schema).csv(group["paths"]).select("*", path)
+    if group["white"]:
+        first, *rest = schema.fields
+        rows = rows.union(spark.read.text(group["white"]).where(F.col("value").rlike(_WHITE_LINE))
+                          .select(F.col("value").try_cast(first.dataType),
+                                  *[F.lit(None).cast(f.dataType) for f in rest], path))
+    return rows
 
 
 def header_columns(header: str) -> list[str]:
@@ -88,22 +110,19 @@ def read_landed_csv(spark: SparkSession, paths: list[str], schema: StructType,
     """
     if not paths:
         raise ValueError("no files to read")
-    groups = (file_headers(spark, paths)
-              .groupBy("header").agg(F.collect_list("path").alias("paths"))
-              .collect())
+    groups = files_by_header(file_headers(spark, paths))
     declared = {f.name: f for f in schema.fields}
     parts = []
     for g in groups:
         names = header_columns(g["header"])
         file_schema = StructType([declared.get(n, StructField(n, StringType(), True))
                                   for n in names])
-        df = _reader(spark).schema(file_schema).csv(g["paths"])
-        path = F.col("_metadata.file_path")
+        df = read_rows(spark, g, file_schema)
         cols = [(F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in schema.fields]
-        cols.append(landed_date(path).alias("load_date"))
+        cols.append(landed_date(F.col("source_file")).alias("load_date"))
         if with_source:
-            cols.append(path.alias("source_file"))
+            cols.append(F.col("source_file"))
         parts.append(df.select(*cols))
     out = parts[0]
     for p in parts[1:]:

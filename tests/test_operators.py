@@ -14,7 +14,8 @@ from basketlake.operators.loads import (
 from basketlake.functions.columns import int_from_text
 from basketlake.plans import audit, gold, silver
 from basketlake.plans.mining import frequent_itemsets
-from basketlake.sources.csv import read_csv
+from basketlake.schemas import LANDED
+from basketlake.sources.csv import read_csv, read_landed_csv
 from basketlake.sources.tables import (
     create_or_load, export_csv, overwrite_partitions, read_exported_csv, read_table,
     replace_table, table_exists,
@@ -156,6 +157,14 @@ def test_csv_quotes_and_cut_lines(spark, scratch):
     assert rows(out) == [(1, 'Pan 9", round', 4), (2, "open, to the end", None), (3, "x", None)]
 
 
+def test_line_of_spaces_is_a_landed_row(spark, scratch):
+    os.makedirs(f"{scratch}/aisles/2026-01-05")
+    with open(f"{scratch}/aisles/2026-01-05/a.csv", "w") as fh:
+        fh.write('"aisle_id",aisle\n1,tea\n\n  \n2, milk\n')
+    out = read_landed_csv(spark, [f"{scratch}/aisles/*/*.csv"], LANDED["aisles"])
+    assert sorted(rows(out), key=str) == [(1, "tea", D1), (2, " milk", D1), (None, None, D1)]
+
+
 def test_dynamic_overwrite_keeps_other_partitions(spark, scratch):
     df = spark.createDataFrame([(1, D1), (2, D2)], "id int, load_date date")
     for dynamic, expected in [(True, [(1, D1), (3, D1), (2, D2)]), (False, [(1, D1), (3, D1)])]:
