@@ -3,9 +3,11 @@
 import itertools
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from basketlake import jobs
+from basketlake.operators.factor_ranking import best_products
 from basketlake.plans import learning, mining
 from compare import data_dir
 
@@ -175,3 +177,31 @@ def test_recommendations_hold_up_on_train_orders(spark):
                .orderBy(F.desc("count"), "product_id").limit(10).collect()]
     baseline = train.filter(F.col("product_id").isin(popular)).count()
     assert hits >= 0.9 * baseline
+
+
+def test_recommendations_reach_products_that_few_buy(spark):
+    # Made-up purchases: 30 shoppers buy 110 common products, 24 others all but one of 12 rare ones.
+    common = [(u, p) for u in range(30) for p in range(110)]
+    rare = [(100 + u, 1000 + p) for u in range(24) for p in range(12) if p != u % 12]
+    fact = spark.createDataFrame(common + rare, "user_id long, product_id long")
+    best = learning.product_recommendations(fact, 12).where("user_id >= 100").collect()
+    assert {(r.user_id, r.product_id) for r in best} == {
+        (100 + u, 1000 + p) for u in range(24) for p in range(12)}
+
+
+def test_best_products_equal_a_full_ranking(spark):
+    rng = np.random.default_rng(5)
+    tastes = rng.normal(size=(40, 4)).astype(np.float32)
+    traits = (rng.normal(size=(900, 4)) * rng.exponential(size=(900, 1))).astype(np.float32)
+    traits[450:500] = traits[:50]
+    users = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(tastes)],
+                                  "user_id long, tastes array<float>")
+    items = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(traits)],
+                                  "product_id long, traits array<float>")
+    scores = (tastes.astype(float) @ traits.T.astype(float)).astype(np.float32)
+    want = [(u, int(p), n + 1) for u, row in enumerate(scores)
+            for n, p in enumerate(np.lexsort((np.arange(900), -row))[:7])]
+    for size in (300, 1 << 20):
+        got = best_products(users, items, 7, size).orderBy("user_id", "rank").collect()
+        assert [(r.user_id, r.product_id, r["rank"]) for r in got] == want
+    assert best_products(users, items.limit(3), 7).count() == 3 * 40
