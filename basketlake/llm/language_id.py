@@ -1,12 +1,13 @@
 """Tell which languages a text is written in, word by word.
 
-A word's script narrows its candidates to the languages that use the script. Each candidate scores the
+A word is a run of letters of one script. Its script narrows its candidates to the languages that use the script. Each candidate scores the
 word by its three-byte groups. A Viterbi pass over the words then picks the best labelling, where
 each change of language costs a penalty, so single odd words do not break a span.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,22 +26,42 @@ FEATURES = 1 << 16
 SLICE_BYTES = 4 << 20
 UNKNOWN = "und"
 
-#: First code points of script ranges; a range ends where the next one begins. Ranges called
-#: "other" hold signs, not letters.
+#: First code points of script ranges; a range ends where the next one begins. Letters in ranges
+#: called "other" are of rare scripts or look like those of several.
 SCRIPT_STARTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew",
     0x0600: "arabic", 0x0900: "devanagari", 0x0980: "indic", 0x0E00: "thai", 0x0E80: "asian",
     0x10A0: "georgian", 0x1100: "hangul", 0x1200: "african", 0x1E00: "latin", 0x1F00: "greek",
-    0x2000: "other", 0x3040: "kana", 0x3100: "asian", 0x3400: "han", 0xA000: "asian",
-    0xAC00: "hangul", 0xD7B0: "other", 0xF900: "han", 0xFB00: "other", 0x20000: "han",
-    0x40000: "other",
+    0x2000: "other", 0x3005: "han", 0x3008: "other", 0x3040: "kana", 0x3100: "asian", 0x31F0: "kana",
+    0x3200: "asian", 0x3400: "han", 0xA000: "asian", 0xAC00: "hangul", 0xF900: "han",
+    0xFB00: "latin", 0xFB13: "armenian", 0xFB1D: "hebrew", 0xFB50: "arabic", 0xFE00: "other",
+    0xFE70: "arabic", 0xFF00: "latin", 0xFF66: "kana", 0xFFA0: "hangul", 0xFFE0: "other",
+    0x20000: "han", 0x40000: "other",
 }
-_STARTS = np.array(list(SCRIPT_STARTS))
 _SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
-_SCRIPT_OF_RANGE = np.array([_SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
 
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[97:123] = _LETTER[128:] = True
+#: What a character is to a word: 0 for a sign, 1 + its script for a letter, or part of the letter
+#: before it, like accents and joiners.
+_SIGN, _JOINED = 0, 255
+_JOINERS = (0x00AD, 0x200C, 0x200D)
+
+
+def _character_kinds() -> np.ndarray:
+    """The kind of each code point up to the last assigned letter, and of one sign behind it."""
+    starts = [*SCRIPT_STARTS, 0x40000]
+    kinds = np.zeros(0x40001, np.uint8)
+    for start, end, script in zip(starts, starts[1:], SCRIPT_STARTS.values(), strict=False):
+        for code in range(start, end):
+            category = unicodedata.category(chr(code))[0]
+            if category == "L":
+                kinds[code] = 1 + _SCRIPTS.index(script)
+            elif category == "M":
+                kinds[code] = _JOINED
+    kinds[list(_JOINERS)] = _JOINED
+    return kinds
+
+
+_KINDS = _character_kinds()
 
 
 class LanguageModel(NamedTuple):
@@ -49,16 +70,30 @@ class LanguageModel(NamedTuple):
     uses: np.ndarray       # whether a language (column) uses a script (row)
 
 
-def _first_characters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The code points that begin at ``starts``."""
+def _code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The code points beyond ASCII that begin at ``starts``."""
     byte = [data[np.minimum(starts + i, len(data) - 1)].astype(np.int64) for i in range(4)]
     tail = [b & 0x3F for b in byte]
     return np.select(
-        [byte[0] < 0x80, byte[0] < 0xE0, byte[0] < 0xF0],
-        [byte[0], (byte[0] & 0x1F) << 6 | tail[1], (byte[0] & 0x0F) << 12 | tail[1] << 6 | tail[2]],
+        [byte[0] < 0xE0, byte[0] < 0xF0],
+        [(byte[0] & 0x1F) << 6 | tail[1], (byte[0] & 0x0F) << 12 | tail[1] << 6 | tail[2]],
         (byte[0] & 0x07) << 18 | tail[1] << 12 | tail[2] << 6 | tail[3])
 
 
+def _byte_kinds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte belongs to; never ``_JOINED``."""
+    kinds = _KINDS[:256][data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if len(leads):
+        kinds[data >= 0x80] = _JOINED
+        kinds[leads] = _KINDS[np.minimum(_code_points(data, leads), len(_KINDS) - 1)]
+        firsts = bounds[bounds < len(data)]
+        kinds[firsts[kinds[firsts] == _JOINED]] = _SIGN
+        # Bytes inside a character, accents and joiners take the kind of what they follow.
+        kinds = kinds[np.maximum.accumulate(np.where(kinds == _JOINED, 0, np.arange(len(data))))]
+    return kinds
+
+
 class _Letters(NamedTuple):
     starts: np.ndarray    # byte positions of the words
     ends: np.ndarray
@@ -69,24 +104,15 @@ class _Letters(NamedTuple):
 
 
 def _letters(piece: Slice) -> _Letters:
-    """The words (runs of letters) of each text and their features."""
+    """The words (runs of letters of one script) of each text and their features."""
     data = LOWER[piece.data]
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _LETTER[data]
-    fresh = np.zeros(len(data) + 1, dtype=bool)
-    fresh[piece.bounds] = True
-    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | fresh[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | fresh[1:])) + 1
-    if len(starts):
-        character = _first_characters(data, starts)
-        scripts = _SCRIPT_OF_RANGE[np.searchsorted(_STARTS, character, "right") - 1]
-        signs = ((character >= 0x80) & (character < 0xC0) & (character != 0xAA)
-                 & (character != 0xB5) & (character != 0xBA)) | (character == 0xD7) | (
-                     character == 0xF7)
-        word = (scripts != _SCRIPTS.index("other")) & ~signs
-        starts, ends, scripts = starts[word], ends[word], scripts[word]
-    else:
-        scripts = starts
+    kinds = np.zeros(len(data) + 2, np.uint8)
+    kinds[1:-1] = _byte_kinds(data, piece.bounds)
+    cut = kinds[1:] != kinds[:-1]
+    cut[piece.bounds] = True
+    starts = np.flatnonzero((kinds[1:-1] != _SIGN) & cut[:-1])
+    ends = np.flatnonzero((kinds[1:-1] != _SIGN) & cut[1:]) + 1
+    scripts = kinds[1:-1][starts].astype(np.int64) - 1
     size = ends - starts + 1
     first = np.cumsum(size) - size
     at = np.arange(size.sum()) - np.repeat(first - starts, size)
@@ -106,7 +132,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Learn from every row with a language: feature counts are summed on the executors, and one
     array of fixed size for each language reaches the driver.
 
-    A language uses a script if at least ``script_share`` of its words begin in it.
+    A language uses a script if at least ``script_share`` of its words are written in it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
