@@ -15,6 +15,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "label mark q rp rt ruby s samp small span strike strong sub sup time tt u var "
                    "wbr input".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that a head can hold; anything else ends it.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
+#: Elements that, like all within them, can close themselves.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements that an opening element of the same group ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}, "option": {"option"}}
@@ -77,7 +81,13 @@ class _Parser(HTMLParser):
                 self.blocks[block].last = len(self.blocks)
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ends = CLOSES.get(tag, {"p"} if tag not in INLINE else ())
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in ends:
@@ -106,6 +116,8 @@ class _Parser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(above in FOREIGN for above, _ in self.open):
+            self.leave(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -114,6 +126,8 @@ class _Parser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.pieces.append(data)
             block = self.blocks[self.open[-1][1]]
