@@ -20,15 +20,11 @@ from basketlake.llm.packing import pack_documents
 from basketlake.llm.queries import default_tokenizer
 from basketlake.llm.stored import stored
 
-#: A text whose main language covers less than this is a jumble.
-LEAST_LANGUAGE_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are written in no language."""
+    """Drop documents that are written in no language; those in several stay."""
     labelled = label_languages(docs, train_language_model(docs))
-    return labelled.where((F.col("lang_pred") != UNKNOWN)
-                          & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    return labelled.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
