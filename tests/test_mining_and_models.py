@@ -205,3 +205,20 @@ def test_best_products_equal_a_full_ranking(spark):
         got = best_products(users, items, 7, size).orderBy("user_id", "rank").collect()
         assert [(r.user_id, r.product_id, r["rank"]) for r in got] == want
     assert best_products(users, items.limit(3), 7).count() == 3 * 40
+
+
+def test_sentences_reach_word2vec_uncut(spark, monkeypatch):
+    lengths = []
+
+    class Watched(learning.Word2Vec):
+        def fit(self, sentences):
+            longest = sentences.agg(F.max(F.size("products"))).first()[0]
+            lengths.append((longest, self.getMaxSentenceLength()))
+            return super().fit(sentences)
+
+    monkeypatch.setattr(learning, "Word2Vec", Watched)
+    cart = spark.range(2500).select(F.lit(1).alias("order_id"), (F.col("id") % 50).alias("product_id"),
+                                    F.col("id").alias("cart_position"))
+    assert learning.product_embeddings(cart, size=4).count() == 50
+    (longest, limit), = lengths
+    assert longest == learning.SENTENCE_LENGTH + learning.CONTEXT <= limit
