@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.llm.decontaminate import benchmark_overlap
+from basketlake.llm.filter_audit import failure_counts, filter_steps
 from basketlake.llm.html_text import extract_text, train_extractor
 from basketlake.llm.language_id import label_languages, train_language_model
 from basketlake.llm.line_dedup import drop_shared_lines
@@ -16,6 +17,7 @@ from basketlake.llm.near_dedup import near_duplicates
 from basketlake.llm.packing import pack_documents
 from basketlake.llm.substring_dedup import drop_repeated_strings
 from basketlake.llm.token_files import read_token_files, write_token_files
+from basketlake.llm.vector_links import similar_vectors
 from basketlake.session import new_run_dir
 
 
@@ -86,3 +88,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         "contaminated")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in each language, in all orders of the filters,
+    and how many of the documents labelled good or toxic."""
+    labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id")
+              .agg(F.bool_or(F.col("quality") == 1).alias("good"),
+                   F.bool_or(F.col("toxic") == 1).alias("toxic")))
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
+    return filter_steps(failure_counts(docs.join(labels, "doc_id", "left")))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar embeddings of each vector, and the one that stays of each group."""
+    return similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
