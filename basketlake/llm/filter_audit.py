@@ -47,23 +47,26 @@ def text_failures(text: Column) -> dict[str, Column]:
     }
 
 
-def failure_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   part_col: str = "lang") -> DataFrame:
+def failure_counts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text", part_col: str = "lang") -> DataFrame:
     """``part``, ``failed`` (a bit for each failed filter, A lowest) and the ``COUNTS``.
 
-    ``docs`` has the boolean columns ``good`` and ``toxic``; null counts as false. Filter E fails
-    every document whose text another one with a smaller id has; of rows equal in text and id one
-    passes. Equal texts fail the same other filters, so it is enough to find each text's first
-    document: what a cell has beyond its first documents failed E. A null part is the empty one.
+    ``labels`` has one row for each labelled ``id_col``, with the booleans ``good`` and ``toxic``; null or
+    no label counts as false. Filter E fails every document whose text another one with a smaller id
+    has; of rows equal in text and id one passes. Equal texts fail the same other filters, so it is
+    enough to find each text's first document: what a cell has beyond its first documents failed E.
+    A null part is the empty one.
     """
-    text = F.coalesce(text_col, F.lit(""))
     failed = sum((F.when(fails, 1 << i).otherwise(0)
                   for i, fails in enumerate(text_failures(F.col(text_col)).values())), F.lit(0))
+    # Texts end here: only digests and flags are shuffled.
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(part_col, F.lit("")).alias("part"),
+                        failed.alias("failed"),
+                        F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("digest"))
+    labels = labels.select(F.col(id_col).alias("id"), *COUNTS[1:])
     flags = [F.coalesce(c, F.lit(False)).cast("long").alias(c) for c in COUNTS[1:]]
-    texts = docs.select(
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        F.struct(F.col(id_col).alias("id"), F.coalesce(part_col, F.lit("")).alias("part"),
-                 failed.alias("failed"), F.lit(1).cast("long").alias(COUNTS[0]), *flags).alias("doc"))
+    texts = texts.join(labels, "id", "left").select("digest", F.struct(
+        "id", "part", "failed", F.lit(1).cast("long").alias(COUNTS[0]), *flags).alias("doc"))
     cell = [F.col("part"), F.col("failed")]
     # One row for each distinct text and cell leaves a map task, however many copies there are.
     grouped = (texts.groupBy("digest", "doc.part", "doc.failed")

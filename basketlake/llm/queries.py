@@ -97,7 +97,7 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.bool_or(F.col("quality") == 1).alias("good"),
                    F.bool_or(F.col("toxic") == 1).alias("toxic")))
     docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
-    return filter_steps(failure_counts(docs.join(labels, "doc_id", "left")))
+    return filter_steps(failure_counts(docs, labels))
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,10 +64,13 @@ def test_steps_equal_running_the_filters_in_order(spark):
         for (name, order, step), values in expected.items():
             if name == part:
                 values.append(total[order[step - 1]])
-    found = filter_steps(failure_counts(spark.createDataFrame(rows, SCHEMA).repartition(5))).collect()
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    labels = docs.where("good IS NOT NULL OR toxic").select("doc_id", "good", "toxic")
+    found = filter_steps(failure_counts(docs, labels)).collect()
     assert len(found) == len(expected)
     assert {(r.part, r.filter_order, r.step): [r[c] for c in STEP_COLUMNS] for r in found} == expected
 
 
 def test_an_empty_table_has_no_steps(spark):
-    assert filter_steps(failure_counts(spark.createDataFrame([], SCHEMA))).isEmpty()
+    docs = spark.createDataFrame([], SCHEMA)
+    assert filter_steps(failure_counts(docs, docs)).isEmpty()
