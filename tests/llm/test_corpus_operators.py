@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from basketlake.llm.components import connected_components
 from basketlake.llm.decontaminate import benchmark_overlap
-from basketlake.llm.fingerprints import fingerprints
+from basketlake.llm.fingerprints import containment, fingerprints, similarity
 from basketlake.llm.html_text import extract_text, train_extractor
 from basketlake.llm.language_id import label_languages, train_language_model
 from basketlake.llm.line_dedup import drop_shared_lines
@@ -170,8 +170,31 @@ def test_languages_of_mixed_text(spark):
 def test_fingerprints_of_short_and_equal_texts(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (2, " A b c\td e f"), (3, "a b"), (4, None)],
                                  "doc_id long, text string")
-    rows = {r.doc_id: r.hashes for r in fingerprints(docs, ["doc_id"]).collect()}
+    rows = {r.doc_id: r.fingerprint.hashes for r in fingerprints(docs, ["doc_id"]).collect()}
     assert rows[1] == rows[2] and [len(rows[i]) for i in (1, 3, 4)] == [2, 1, 0]
+    named = docs.select(F.col("doc_id").alias("limit"), "text")
+    assert sorted(r.limit for r in fingerprints(named, ["limit"]).collect()) == [1, 2, 3, 4]
+
+
+def test_fingerprints_estimate_overlap(spark):
+    """Exact for short texts, whose fingerprints keep all shingles; close for long ones."""
+    rng = random.Random(8)
+    words = [str(n) for n in range(2000)]
+    texts = [" ".join(rng.choices(words, k=n)) for n in (40, 60, 5000)]
+    texts += [" ".join(texts[0].split()[:25]), " ".join(texts[1].split()[10:] + texts[0].split()[:20]),
+              texts[2][:len(texts[2]) // 2] + " " + " ".join(rng.choices(words, k=2500)), "one", ""]
+    found = fingerprints(spark.createDataFrame(enumerate(texts), "id long, text string"), ["id"])
+    pairs = found.alias("a").join(found.alias("b"), F.col("a.id") <= F.col("b.id"))
+    first, second = F.col("a.fingerprint"), F.col("b.fingerprint")
+    for i, j, near, inside in pairs.select("a.id", "b.id", similarity(first, second),
+                                           containment(first, second)).collect():
+        a, b = ({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := texts[n].split()) else set()
+                for n in (i, j))
+        exact = max(len(a), len(b)) <= 64
+        expected = len(a & b) / len(a | b) if a | b else 1.0
+        assert near == expected if exact else abs(near - expected) < 0.1
+        if exact and a:
+            assert inside == len(a & b) / len(a)
 
 
 def test_token_totals_ignore_a_repeated_batch(spark, tmp_path):
