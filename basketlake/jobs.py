@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.cleaning import conform_to_dictionary
 from basketlake.operators.loads import append_new_keys
-from basketlake.plans import analytics, approx, audit, gold, learning, mining, planning, silver
+from basketlake.plans import (
+    analytics, approx, audit, erasure, gold, learning, mining, planning,
+    publishing, recovery, silver,
+)
 from basketlake.schemas import SILVER
 from basketlake.session import new_run_dir
 from basketlake.sources.tables import (
-    append_table, compact_table, create_or_load, overwrite_partitions, overwrite_table,
-    read_table, replace_table,
+    append_table, compact_table, create_or_load, erase_rows, overwrite_partitions,
+    overwrite_table, read_table, replace_table, table_exists,
 )
 
 
@@ -31,15 +34,18 @@ def bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 class Silver:
     """The five silver tables built lazily from one folder of bronze tables, each with exactly
-    its declared columns. ``before`` leaves out loads from that date on."""
+    its declared columns. ``before`` leaves out loads from that date on; ``instead`` has tables
+    that take the place of those in the folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, before: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, before: str | None = None,
+                 instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.dir = tables_dir
         self.before = before
+        self.instead = instead or {}
 
     def _b(self, name: str) -> DataFrame:
-        loads = bronze(self.spark, self.dir, name)
+        loads = self.instead.get(name) or bronze(self.spark, self.dir, name)
         return _before(loads, self.before) if self.before else loads
 
     @property
@@ -391,6 +397,8 @@ def order_fact_changes(spark: SparkSession, tables_dir: str,
 def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
     """Turn the fact stored at ``path`` into ``fact`` and return the stored changes. Without
     any, the table is left alone."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(path)
     stored = read_table(spark, path)
     changes = _stored_gold(spark, gold.fact_changes(stored, fact), "order_fact_changes")
     if not changes.isEmpty():
@@ -398,6 +406,75 @@ def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
     return changes
 
 
+def _layers(spark: SparkSession, tables_dir: str, store: str) -> dict[str, int]:
+    """Build silver orders, silver order items, the fact and its aggregates from the bronze tables of
+    ``store`` and replace the stored ones. Returns the rows of the first three."""
+    s = Silver(spark, tables_dir, instead={
+        name: read_table(spark, f"{store}/bronze/{name}") for name in ("order_loads", "order_item_loads")})
+    counts = {}
+    for name, build in {"silver_orders": lambda: s.orders, "silver_order_items": lambda: s.order_items,
+                        "order_fact": s.fact}.items():
+        overwrite_table(build(), f"{store}/{name}")
+        counts[name] = read_table(spark, f"{store}/{name}").count()
+    fact = read_table(spark, f"{store}/order_fact")
+    for name, build in gold.AGGREGATES.items():
+        overwrite_table(build(fact), f"{store}/{name}")
+    return counts
+
+
+def shopper_erasure(spark: SparkSession, tables_dir: str,
+                    user_ids: list[int] | None = None) -> DataFrame:
+    """Erase shoppers from every layer of a copy of the tables, and report what was removed.
+
+    Without ``user_ids``, every shopper whose id is divisible by 50 is erased.
+    """
+    store = new_run_dir(spark, "erasure")
+    for name in erasure.TABLES:
+        overwrite_table(bronze(spark, tables_dir, name), f"{store}/bronze/{name}")
+    before = _layers(spark, tables_dir, store)
+    if user_ids is None:
+        landed = erasure.with_order_keys(read_table(spark, f"{store}/bronze/landing_files"))
+        shoppers = (read_table(spark, f"{store}/bronze/order_loads").select("user_id")
+                    .union(landed.select("user_id")).where("user_id % 50 = 0").distinct())
+        # Stored, because the tables that they are read from are about to lose these rows.
+        shoppers = replace_table(shoppers, f"{store}/erased_shoppers")
+    else:
+        shoppers = spark.createDataFrame([(i,) for i in user_ids], "user_id long")
+    counts = erasure.erase_shoppers(spark, f"{store}/bronze", shoppers)
+    if user_ids is None:
+        erase_rows(spark, f"{store}/erased_shoppers", lambda ids: ids.limit(0))
+    after = _layers(spark, tables_dir, store)
+    return spark.createDataFrame(
+        [(name, *n) for name, n in counts.items()] + [(name, n, after[name]) for name, n in before.items()],
+        "table_name string, rows_before long, rows_after long")
+
+
+def interrupted_rewrite_recovery(spark: SparkSession, tables_dir: str,
+                                 since: str = "2026-04-01") -> DataFrame:
+    """Stop each kind of table rewrite at every change to its files, and report what was lost.
+
+    The aisles, departments and products of the loads before ``since`` are merged with the later
+    loads; the order lines are compacted. Everything happens on copies in the run folder.
+    """
+    run = new_run_dir(spark, "interrupted")
+    drills = []
+    for name, strategy, keys, cols in [
+            ("aisles", "upsert_changed", ["aisle_id"], ["aisle_name"]),
+            ("departments", "upsert_changed", ["department_id"], ["department_name"]),
+            ("products", "upsert_all", ["product_id"], None)]:
+        build, table = getattr(silver, f"silver_{name}"), f"{name[:-1]}_loads"
+        loads = bronze(spark, tables_dir, table)
+        batch = _stored_gold(spark, build(loads.where(F.col("load_date") >= since)), f"{name}_batch")
+        merge = lambda path, stop, batch=batch, strategy=strategy, keys=keys, cols=cols: create_or_load(
+            spark, batch, path, strategy, keys, cols, before_change=stop)
+        drills.append((f"silver_{name}", build(_before(loads, since)), merge))
+    compact = lambda path, stop: compact_table(spark, path, stop)
+    drills.append(("order_item_loads", bronze(spark, tables_dir, "order_item_loads"), compact))
+    return spark.createDataFrame(
+        [(name, *recovery.interrupt_everywhere(table, f"{run}/{name}", rewrite))
+         for name, table, rewrite in drills], recovery.REPORT)
+
+
 # Audits and profiles --------------------------------------------------------------------
 
 BRONZE_NAMES = ["aisle_loads", "department_loads", "product_loads", "order_loads",
@@ -460,6 +537,17 @@ def dictionary_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         tables)
 
 
+def publish_silver_by_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each silver table as the data dictionary declares it, or refuse it as a whole."""
+    s = Silver(spark, tables_dir)
+    tables = {"silver_aisles": s.aisles, "silver_departments": s.departments,
+              "silver_products": s.products, "silver_orders": s.orders,
+              "silver_order_items": s.order_items}
+    return publishing.publish_tables(spark, bronze(spark, tables_dir, "column_dictionary"), {
+        declared: tables[name] for declared, name in audit.DICTIONARY_TABLES.items()},
+        new_run_dir(spark, "published"))
+
+
 def bronze_compaction(spark: SparkSession, tables_dir: str,
                       table: str = "order_item_loads") -> DataFrame:
     """Store the bronze table in the run folder, then compact it in place: exact

@@ -20,21 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.cleaning import conform_to_dictionary
 from basketlake.plans import gold, silver
-from basketlake.schemas import ENTITIES
+from basketlake.schemas import ENTITIES, SILVER
 from basketlake.sources.tables import (
     create_or_load, overwrite_partitions, overwrite_table, read_table,
 )
 from basketlake.streaming.ingest import ingest_new_files
 
-GOLD_AGGREGATES = {
-    "product_sales": gold.product_sales,
-    "demand_by_time": gold.demand_by_time,
-    "basket_sizes": gold.basket_sizes,
-    "user_order_counts": gold.user_order_counts,
-}
-
-
 def seed_bronze(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> None:
     """Place existing bronze history (by entity) in the store's bronze folders."""
     for entity, df in tables.items():
@@ -48,26 +41,32 @@ def read_bronze(spark: SparkSession, store: str, entity: str) -> DataFrame:
             .parquet(f"{store.rstrip('/')}/bronze/{entity}"))
 
 
+def _declared(name: str, loads: DataFrame) -> DataFrame:
+    """A silver table built from its bronze history, with exactly its declared columns and types."""
+    build = getattr(silver, f"silver_{name}")
+    return conform_to_dictionary(build(loads), SILVER[f"silver_{name}"])
+
+
 def load_silver(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """Load the five silver tables from bronze, each by its strategy."""
     s = f"{store.rstrip('/')}/silver"
     b = {e: read_bronze(spark, store, e) for e in ENTITIES}
     out = {
         "silver_aisles": create_or_load(
-            spark, silver.silver_aisles(b["aisles"]), f"{s}/silver_aisles", "upsert_changed",
+            spark, _declared("aisles", b["aisles"]), f"{s}/silver_aisles", "upsert_changed",
             keys=["aisle_id"], cols=["aisle_name"]),
         "silver_departments": create_or_load(
-            spark, silver.silver_departments(b["departments"]), f"{s}/silver_departments",
+            spark, _declared("departments", b["departments"]), f"{s}/silver_departments",
             "upsert_changed", keys=["department_id"], cols=["department_name"]),
         "silver_products": create_or_load(
-            spark, silver.silver_products(b["products"]), f"{s}/silver_products", "upsert_all",
+            spark, _declared("products", b["products"]), f"{s}/silver_products", "upsert_all",
             keys=["product_id"]),
         "silver_order_items": create_or_load(
-            spark, silver.silver_order_items(b["order_products"]), f"{s}/silver_order_items",
+            spark, _declared("order_items", b["order_products"]), f"{s}/silver_order_items",
             "append_new_keys", keys=["order_id", "product_id"],
             order_by=["load_date", "cart_position", "reordered"]),
     }
-    overwrite_partitions(silver.silver_orders(b["orders"]), f"{s}/silver_orders", "load_date",
+    overwrite_partitions(_declared("orders", b["orders"]), f"{s}/silver_orders", "load_date",
                          dynamic=False)
     out["silver_orders"] = read_table(spark, f"{s}/silver_orders")
     return out
@@ -86,7 +85,7 @@ def refresh_all(spark: SparkSession, landing_root: str, store: str) -> DataFrame
     fact = read_table(spark, fact_path)
     tables = dict(sv)
     tables["order_fact"] = fact
-    for name, build in GOLD_AGGREGATES.items():
+    for name, build in gold.AGGREGATES.items():
         overwrite_table(build(fact), f"{store}/gold/{name}")
         tables[name] = read_table(spark, f"{store}/gold/{name}")
     counts = None

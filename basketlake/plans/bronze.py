@@ -17,9 +17,10 @@ from basketlake.operators.cleaning import stamp_load_date
 from basketlake.operators.loads import evolve_schema
 from basketlake.schemas import LANDED
 from basketlake.sources.csv import (
-    file_headers, files_by_header, header_columns, landed_entity, read_landed_csv, read_rows,
+    file_headers, file_schema, files_by_header, header_columns, landed_entity, landed_name, line_fault,
+    numbered_lines, read_landed_csv, read_rows, with_line_numbers,
 )
-from basketlake.sources.tables import append_table
+from basketlake.sources.tables import append_table, overwrite_table, read_table
 
 _INT = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -49,6 +50,29 @@ def bronze_ingest(spark: SparkSession, entity: str, files: str | list[str],
     return batch
 
 
+def quarantine_lines(spark: SparkSession, landing_root: str, path: str) -> DataFrame:
+    """Write every landed line that bronze cannot take whole to the table at ``path`` and return it:
+    ``file_name``, ``line_no``, ``line`` and the ``reason``, see :func:`line_fault`.
+
+    Each line is held against the header of its own file. Headers and empty lines are not judged;
+    a line of spaces is.
+    """
+    files = [f"{landing_root.rstrip('/')}/*/*/*.csv"]
+    headers = file_headers(spark, files).select("path", "header", landed_entity("path").alias("entity"))
+    kinds = [r for r in headers.select("entity", "header").distinct().collect() if r["entity"] in LANDED]
+    reason = F.lit(None).cast("string")
+    for kind in kinds:
+        schema = file_schema(kind["header"], LANDED[kind["entity"]])
+        reason = F.when((F.col("entity") == kind["entity"]) & (F.col("header") == kind["header"]),
+                        line_fault(F.col("value"), schema)).otherwise(reason)
+    lines, splits = numbered_lines(spark, files)
+    faulty = (lines.where("value <> ''").join(headers, "path").withColumn("reason", reason)
+              .where("reason IS NOT NULL").drop("entity", "header"))
+    overwrite_table(with_line_numbers(faulty, splits).where("line_no > 1").select(
+        landed_name("path").alias("file_name"), "line_no", F.col("value").alias("line"), "reason"), path)
+    return read_table(spark, path)
+
+
 def with_unit_size(product_history: DataFrame, landed_products: DataFrame) -> DataFrame:
     """Product history after files with the added ``unit_size`` column: older rows
     read it as null, every landed row is kept."""

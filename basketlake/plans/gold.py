@@ -98,6 +98,15 @@ def user_order_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy("user_id").agg(F.count_distinct("order_id").alias("total_orders"))
 
 
+#: The reports that are rebuilt with the fact.
+AGGREGATES = {
+    "product_sales": product_sales,
+    "demand_by_time": demand_by_time,
+    "basket_sizes": basket_sizes,
+    "user_order_counts": user_order_counts,
+}
+
+
 # Reference SQL (DuckDB) over the bronze tables.
 ORDER_FACT_CTES = SILVER_CTES + """,
 order_fact AS (

@@ -7,6 +7,8 @@ replaced in full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,11 +20,17 @@ from basketlake.operators.loads import append_new_keys, upsert_all, upsert_chang
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
                merge_schema: bool = False) -> DataFrame:
     """Scan a whole stored table. ``merge_schema`` reconciles files written before
-    and after a column was added (older files read it as null)."""
+    and after a column was added (older files read it as null).
+
+    A table whose replacement stopped while folders were changing names is read from where it
+    lies; only a writer puts the names right. A table that cannot be read is an error.
+    """
     reader = spark.read.format(fmt)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.load(path)
+    fs, at = _file_system(spark, path)
+    moved = f"{path.rstrip('/')}.moved"
+    return reader.load(moved if not fs.exists(at(path)) and fs.exists(at(moved)) else path)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -38,7 +46,8 @@ def _rename(fs, source, target) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored at ``path``. A replacement that was interrupted while names
-    were changing is undone or completed first. Errors other than a missing folder are raised."""
+    were changing is undone or completed first, so only a table's writer may ask. Errors other than
+    a missing folder are raised."""
     path = path.rstrip("/")
     fs, at = _file_system(spark, path)
     table, spare, moved = at(path), at(f"{path}.spare"), at(f"{path}.moved")
@@ -47,26 +56,49 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(table)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str,
+                  before_change: Callable[[str], None] = lambda change: None) -> DataFrame:
     """Replace a stored table, also by rows computed from itself, and return the new one.
 
     The rows are first written in full to the folder ``<path>.spare``; then the folders change names.
-    A crash at any moment leaves the old or the new table whole, and the next
-    :func:`table_exists` puts its name right. The old table stays as the spare, which the
-    next replacement overwrites. One writer at a time.
+    A crash at any moment leaves the old or the new table whole; :func:`read_table` finds it, and the
+    next writer puts its name right. The old table stays as the spare, which the next replacement
+    overwrites. One writer at a time. ``before_change`` is called before each change to stored files.
     """
     spark, path = df.sparkSession, path.rstrip("/")
     exists = table_exists(spark, path)
+    before_change("write")
     df.write.mode("overwrite").parquet(f"{path}.spare")
     fs, at = _file_system(spark, path)
     if exists:
+        before_change("move the old table away")
         _rename(fs, at(path), at(f"{path}.moved"))
+    before_change("name the new table")
     _rename(fs, at(f"{path}.spare"), at(path))
     if exists:
+        before_change("keep the old table as the spare")
         _rename(fs, at(f"{path}.moved"), at(f"{path}.spare"))
     return read_table(spark, path)
 
 
+def erase_rows(spark: SparkSession, path: str, keep: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
+    """Keep only the rows that ``keep`` returns of a stored table, and no copy of the others: the
+    spare that a replacement leaves is emptied too. Returns the numbers of rows before and after.
+    Without rows to erase, neither the table nor its files change."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(path)
+    table = read_table(spark, path)
+    before, after = table.count(), keep(table).count()
+    if after < before:
+        replace_table(keep(table), path)
+    fs, at = _file_system(spark, path)
+    spare = f"{path.rstrip('/')}.spare"
+    # An earlier run may have stopped before this step.
+    if fs.exists(at(spare)) and not spark.read.schema(table.schema).parquet(spare).isEmpty():
+        table.limit(0).write.mode("overwrite").parquet(spare)
+    return before, after
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows, keeping duplicates and every earlier row."""
     df.write.mode("append").parquet(path)
@@ -128,17 +160,19 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         for f in schema.fields])
 
 
-def compact_table(spark: SparkSession, path: str) -> DataFrame:
+def compact_table(spark: SparkSession, path: str,
+                  before_change: Callable[[str], None] = lambda change: None) -> DataFrame:
     """Rewrite a stored table without exact repeated rows (nulls equal), in place of
     its old files; every distinct row is kept, also if the rewrite is interrupted."""
     if not table_exists(spark, path):
         raise FileNotFoundError(path)
-    return replace_table(drop_duplicates(read_table(spark, path)), path)
+    return replace_table(drop_duplicates(read_table(spark, path)), path, before_change)
 
 
 def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy: str,
                    keys: list[str], cols: list[str] | None = None,
-                   order_by: list[str] | None = None, null_safe: bool = False) -> DataFrame:
+                   order_by: list[str] | None = None, null_safe: bool = False,
+                   before_change: Callable[[str], None] = lambda change: None) -> DataFrame:
     """Store ``source`` at ``path`` by a load strategy and return the stored table.
 
     On first load (no table at ``path``) the source is written as the table. Later:
@@ -151,7 +185,7 @@ def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy:
     :func:`replace_table` for what an interruption leaves.
     """
     if not table_exists(spark, path):
-        return replace_table(source, path)
+        return replace_table(source, path, before_change)
     target = read_table(spark, path)
     if strategy == "append_new_keys":
         rows = append_new_keys(target, source, keys, order_by or [])
@@ -163,4 +197,4 @@ def create_or_load(spark: SparkSession, source: DataFrame, path: str, strategy:
         state = upsert_all(target, source, keys)
     else:
         raise ValueError(f"unknown load strategy: {strategy}")
-    return replace_table(state, path)
+    return replace_table(state, path, before_change)

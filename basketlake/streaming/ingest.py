@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from basketlake.schemas import ENTITIES, LANDED
-from basketlake.sources.csv import landed_date, read_landed_csv
+from basketlake.sources.csv import exact_path, landed_date, read_landed_csv
 
 LOG = "_ingest_log"
 
@@ -86,7 +86,8 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_
     root = bronze_root.rstrip("/")
     logs = []
     for entity, files in fresh.items():
-        rows = read_landed_csv(spark, files, LANDED[entity], with_source=True).persist()
+        rows = read_landed_csv(spark, [exact_path(f) for f in files], LANDED[entity],
+                               with_source=True).persist()
         rows.drop("source_file").write.mode("overwrite").parquet(
             f"{root}/{entity}/ingest-{batch_id:08d}")
         counts = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_appended"))
