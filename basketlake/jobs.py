@@ -17,7 +17,7 @@ from basketlake.operators.cleaning import conform_to_dictionary
 from basketlake.operators.loads import append_new_keys
 from basketlake.plans import (
     analytics, approx, audit, erasure, gold, learning, mining, planning,
-    publishing, recovery, silver,
+    publishing, recovery, silver, substitutes,
 )
 from basketlake.schemas import SILVER
 from basketlake.session import new_run_dir
@@ -714,3 +714,8 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A vector per product learned from baskets read as sentences."""
     return learning.product_embeddings(_stored_fact(spark, tables_dir, item_cols=("cart_position",)))
+
+
+def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five substitutes per product, for when it is out of stock."""
+    return substitutes.product_substitutes(bronze(spark, tables_dir, "receipt_item_loads"))

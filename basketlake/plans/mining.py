@@ -39,13 +39,13 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
                         F.col("freq").cast("bigint").alias("freq")))
 
 
-def _counted_pairs(fact: DataFrame, min_orders: int) -> DataFrame:
+def counted_pairs(fact: DataFrame, min_orders: int, min_sold: int | None = None) -> DataFrame:
     """Product pairs in at least ``min_orders`` orders, with the orders of the pair and of
     each product. A pair is never more frequent than its rarer product, so the join only
-    sees products that can still be part of a result."""
+    sees products that can still be part of a result: those in ``min_sold`` orders or more."""
     lines = fact.select("order_id", "product_id").distinct()
     sold = lines.groupBy("product_id").agg(F.count("*").alias("sold")).where(
-        F.col("sold") >= min_orders)
+        F.col("sold") >= (min_sold or min_orders))
     lines = lines.join(sold, "product_id")
     first, second = (lines.select("order_id", F.col("product_id").alias(f"product_{x}"),
                                   F.col("sold").alias(f"sold_{x}")) for x in "ab")
@@ -56,7 +56,7 @@ def _counted_pairs(fact: DataFrame, min_orders: int) -> DataFrame:
 
 def product_pair_counts(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders."""
-    return _counted_pairs(fact, min_orders).select(
+    return counted_pairs(fact, min_orders).select(
         F.col("product_a").cast("bigint").alias("product_a"),
         F.col("product_b").cast("bigint").alias("product_b"), "orders")
 
@@ -66,7 +66,7 @@ def association_rules(fact: DataFrame, min_orders: int = 50,
     """Single-product rules A -> C held by at least ``min_orders`` baskets, with
     support, confidence and lift over all baskets."""
     total = F.lit(float(max(1, fact.select("order_id").distinct().count())))
-    pairs = _counted_pairs(fact, min_orders)
+    pairs = counted_pairs(fact, min_orders)
     rules = pairs.select(F.explode(F.array(*(
         F.struct(F.col(f"product_{x}").cast("bigint").alias("antecedent"),
                  F.col(f"product_{y}").cast("bigint").alias("consequent"),
