@@ -9,6 +9,7 @@ overwrite) write into a fresh run folder below the shared work folder (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -388,19 +389,35 @@ def order_items_new_keys(spark: SparkSession, tables_dir: str,
 def order_fact_changes(spark: SparkSession, tables_dir: str,
                        since: str = "2026-06-29") -> DataFrame:
     """Store the fact of the loads before ``since``, bring it up to date with the later loads and
-    return the changed lines, which are stored for tables further down."""
-    path = f"{new_run_dir(spark, 'gold')}/order_fact"
-    overwrite_table(Silver(spark, tables_dir, before=since).fact(), path)
-    return refresh_fact(spark, path, Silver(spark, tables_dir).fact())
-
+    return the changed lines, which are stored for tables further down.
 
-def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
-    """Turn the fact stored at ``path`` into ``fact`` and return the stored changes. Without
-    any, the table is left alone."""
+    A line can only change if its order is in the later loads or its product is described
+    differently after them. Only such lines are read, deduplicated and joined again.
+    """
+    path = f"{new_run_dir(spark, 'gold')}/order_fact"
+    earlier, s = Silver(spark, tables_dir, before=since), Silver(spark, tables_dir)
+    overwrite_table(earlier.fact(), path)
+    orders, items = (bronze(spark, tables_dir, name) for name in ("order_loads", "order_item_loads"))
+    loaded = _stored_gold(spark, _on_or_after(orders, since).select("order_id").union(
+        _on_or_after(items, since).select("order_id")).distinct(), "loaded_orders")
+    was, now = (gold.product_dimension(x.products, x.departments, x.aisles) for x in (earlier, s))
+    moved = _stored_gold(spark, was.exceptAll(now).union(now.exceptAll(was)).select("product_id").distinct(),
+                         "moved_products")
+    touched = lambda lines: gold.touched_lines(lines, loaded, moved)
+    lines = _stored_gold(spark, touched(items), "touched_items")
+    orders = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    fact = Silver(spark, tables_dir, instead={"order_loads": orders, "order_item_loads": lines}).fact()
+    return refresh_fact(spark, path, fact, touched)
+
+
+def refresh_fact(spark: SparkSession, path: str, fact: DataFrame,
+                 touched: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """Turn the lines of the fact stored at ``path`` that ``touched`` selects (all, if not given) into
+    ``fact`` and return the stored changes. Without any, the table is left alone."""
     if not table_exists(spark, path):
         raise FileNotFoundError(path)
     stored = read_table(spark, path)
-    changes = _stored_gold(spark, gold.fact_changes(stored, fact), "order_fact_changes")
+    changes = _stored_gold(spark, gold.fact_changes(touched(stored), fact), "order_fact_changes")
     if not changes.isEmpty():
         replace_table(gold.apply_changes(stored, changes), path)
     return changes

@@ -67,6 +67,13 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         *[f"line.{c}" for c in FACT_COLUMNS if c not in keys])
 
 
+def touched_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines whose order or product is among the given ids, each of which is there once."""
+    marked = (lines.join(orders.select("order_id", F.lit(True).alias("in_orders")), "order_id", "left")
+              .join(products.select("product_id", F.lit(True).alias("in_products")), "product_id", "left"))
+    return marked.where("in_orders OR in_products").select(*lines.columns)
+
+
 def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact after the lines of :func:`fact_changes` have been brought in."""
     kept = fact.join(changes.select("order_id", "product_id"), ["order_id", "product_id"],

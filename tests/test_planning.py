@@ -79,3 +79,22 @@ def test_expected_returns_are_close_in_every_department(spark):
     assert rows
     for r in rows:
         assert abs(r["expected_gap"] - r["actual_gap"]) <= 0.5 + 25 / math.sqrt(r["buyers"])
+
+
+def test_a_load_refreshes_the_fact_by_its_own_lines(spark, monkeypatch):
+    """The changes equal those between two full builds, and the lines that are built again are only
+    those of orders in the load and of products that were renamed or moved."""
+    folder = data_dir("sf0.001")
+    rebuilt = []
+    refresh = jobs.refresh_fact
+    monkeypatch.setattr(jobs, "refresh_fact", lambda spark, path, fact, touched: (
+        rebuilt.append((fact, path)), refresh(spark, path, fact, touched))[1])
+    for since in ("2026-06-29", "2026-04-06"):
+        changes = jobs.order_fact_changes(spark, folder, since)
+        old, new = jobs.Silver(spark, folder, before=since).fact(), jobs.Silver(spark, folder).fact()
+        columns = changes.columns
+        assert sorted(map(str, changes.collect())) == sorted(map(str, gold.fact_changes(old, new).select(columns).collect()))
+        fact, path = rebuilt[-1]
+        stored = spark.read.parquet(path).select(new.columns)
+        assert stored.exceptAll(new).isEmpty() and new.exceptAll(stored).isEmpty()
+    assert rebuilt[0][0].count() < new.count() / 2
