@@ -1,8 +1,9 @@
 """Tell which languages a text is written in, word by word.
 
-A word is a run of letters of one script. Its script narrows its candidates to the languages that use the script. Each candidate scores the
-word by its three-byte groups. A Viterbi pass over the words then picks the best labelling, where
-each change of language costs a penalty, so single odd words do not break a span.
+A word is a run of letters of one script. Its script narrows its candidates to the languages that
+use the script. Each candidate scores the word by its three-byte groups. A Viterbi pass over the
+words then picks the best labelling, where each change of language costs a penalty, so single odd
+words do not break a span.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from basketlake.llm.stored import with_columns
 from basketlake.llm.textops import LOWER, Slice, byte_slices
 
 FEATURES = 1 << 16
-#: The texts of a slice go through the Viterbi pass together; each step costs the same for all.
-SLICE_BYTES = 4 << 20
+#: The texts of a slice go through the Viterbi pass together; each step costs the same for all. The
+#: pass takes about 60 times this memory.
+SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
 
 #: First code points of script ranges; a range ends where the next one begins. Letters in ranges
@@ -115,15 +117,16 @@ def _letters(piece: Slice) -> _Letters:
     scripts = kinds[1:-1][starts].astype(np.int64) - 1
     size = ends - starts + 1
     first = np.cumsum(size) - size
-    at = np.arange(size.sum()) - np.repeat(first - starts, size)
-    start, end = np.repeat(starts, size), np.repeat(ends, size)
+    narrow = lambda positions: positions.astype(np.int32 if len(data) < 1 << 30 else np.int64)
+    at = narrow(np.arange(size.sum())) - np.repeat(narrow(first - starts), size)
+    start, end = np.repeat(narrow(starts), size), np.repeat(narrow(ends), size)
     value = np.zeros(len(at), np.uint32)
     for back in range(3):
         place = at - back
         here = (place >= start) & (place < end)
         value |= np.where(here, data[np.clip(place, 0, len(data) - 1)] if len(data) else 0, 0
                           ).astype(np.uint32) << np.uint32(8 * back)
-    features = ((value * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64)
+    features = ((value * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int32)
     return _Letters(starts, ends, np.searchsorted(starts, piece.bounds), scripts, features, first)
 
 
@@ -138,7 +141,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = np.array(batch.column(1).to_pylist(), dtype=object)
-            for piece in byte_slices(batch.column(0)):
+            for piece in byte_slices(batch.column(0), SLICE_BYTES):
                 words = _letters(piece)
                 owner = languages[piece.first:piece.first + len(piece.bounds) - 1]
                 per_word = np.repeat(owner, np.diff(words.bounds))

@@ -6,11 +6,13 @@
    shingle, and the share of equal bins estimates the Jaccard similarity closely.
 2. Texts with equal sets are one class from here on.
 3. Four bins make a band; classes that agree in a band share a bucket. In each bucket every
-   class is compared with the smallest one only, on full sets, which joins a large group of
-   copies without listing its pairs.
-4. What such a bucket still holds apart is compared across its components. Jaccard distance is a
-   metric, so pairs whose distances to the bucket's smallest member differ too much are ruled
-   out; every other pair is compared on full sets.
+   class is compared with one centre only, on full sets, which joins a large group of copies
+   without listing its pairs. The centre is the class with the most company in all its buckets: in a
+   group of edited copies that is the one closest to the original.
+4. Where a bucket still holds several components, its classes outside the largest one look for
+   further links. Their shingles are put in order of rarity. Two sets that are near must share one
+   of their first, rarest shingles, early enough in both for the rest to make up the overlap; only
+   such pairs are compared on full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from basketlake.llm.textops import (IS_SPACE, byte_slices, mix, shingle_sets, te
                                     words_of)
 
 BINS, ROWS = 128, 4
+#: Counters of the order of rarity, four megabytes in all.
+RARITY_SLOTS = 1 << 19
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -117,18 +121,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .agg(F.min("id").alias("id")), "classes")
     members = stored(sketches.select("id", "same", F.explode("buckets").alias("bucket"))
                      .join(classes, ["id", "same"]).select("bucket", "id").distinct(), "buckets")
-    centres = stored(members.groupBy("bucket").agg(F.min("id").alias("centre"),
-                                                   F.count("*").alias("n"))
-                     .where("n > 1").select("bucket", "centre"), "centres")
-    members = stored(members.join(centres, "bucket"), "shared-buckets")
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(crowds, "bucket"), "shared-buckets")
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "id").groupBy("bucket").agg(
+        F.min(F.struct(-F.col("company"), "id"))["id"].alias("centre"))
+    members = stored(members.drop("n").join(centres, "bucket"), "centred-buckets")
 
     near = F.col("shared") * 100 >= F.col("total") * percent
-    pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    compared = _verified(pairs.distinct(), texts, words)
-    links = compared.where(near).select("a", "b")
+    pairs = members.where("id <> centre").select(F.least("centre", "id").alias("a"),
+                                                 F.greatest("centre", "id").alias("b"))
+    links = _verified(pairs.distinct(), texts, words).where(near).select("a", "b")
     component = connected_components(links)
 
-    apart = _apart(members, compared, component, percent)
+    apart = _apart(members, component, texts, words, percent)
     more = _verified(apart, texts, words).where(near).select("a", "b")
     if not more.isEmpty():
         component = connected_components(links.union(more))
@@ -141,24 +147,73 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _apart(members: DataFrame, compared: DataFrame, component: DataFrame,
+def _slots(sets: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    return (s % np.uint64(RARITY_SLOTS) for s in sets)
+
+
+def _rarity(texts: DataFrame, words: int) -> np.ndarray:
+    """How many shingles of all texts fall into each of ``RARITY_SLOTS`` slots: a shingle's rarity, at
+    a fixed size. Slots that shingles share only make the order of rarity less sharp."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            for slots in _slots(text_shingle_sets(batch["text"], words)):
+                np.add.at(total, slots, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot")
+             .agg(F.sum("n").alias("n")).toPandas())
+    rarity = np.zeros(RARITY_SLOTS, np.int64)
+    rarity[found["slot"]] = found["n"]
+    return rarity
+
+
+def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``texts`` (``id``, ``component``, ``odd``, ``text``) as one row for each of the rarest shingles of a text
+    that a near text may share first: the ``shingle``, the number ``left`` from it on in the order of
+    rarity, and the ``size`` of the whole set."""
+    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts, words))
+    names = ["id", "component", "odd"]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes, counts = [], [], []
+            for shingles in text_shingle_sets(batch["text"], words):
+                size = len(shingles)
+                order = np.lexsort((shingles, rarity.value[shingles % np.uint64(RARITY_SLOTS)]))
+                firsts.append(shingles[order[:size - -(-percent * size // 100) + 1]])
+                sizes.append(size)
+                counts.append(len(firsts[-1]))
+            owner = np.repeat(np.arange(len(batch)), counts)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            size = np.array(sizes, np.int64)[owner]
+            some = batch.select(names).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays(
+                [*some.columns, pa.array(np.concatenate([*firsts, np.zeros(0, np.uint64)]).view(np.int64)),
+                 pa.array(size - place), pa.array(size)], [*names, "shingle", "left", "size"])
+
+    schema = StructType([texts.schema[n] for n in names])
+    for name in ("shingle", "left", "size"):
+        schema = schema.add(name, "long")
+    return stored(texts.select(*names, "text").mapInArrow(pick, schema), "rarest-shingles")
+
+
+def _apart(members: DataFrame, component: DataFrame, texts: DataFrame, words: int,
            percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and may still be near."""
-    distance = compared.select(F.col("a").alias("centre"), F.col("b").alias("id"),
-                               (1 - F.col("shared") / F.col("total")).alias("distance"))
-    placed = (members.where("id <> centre").join(distance, ["centre", "id"])
-              .join(component.withColumnRenamed("node", "id"), "id", "left")
-              .select("bucket", "id", "distance", F.coalesce("component", "id").alias("component")))
+    """Pairs from buckets with several components that lie in different ones and may still be near."""
+    placed = (members.select("bucket", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
+              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = (sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("largest"),
                                          F.count("*").alias("components"))
              .where("components > 1").select("bucket", "largest"))
-    placed = stored(placed.join(mixed, "bucket"), "mixed-buckets")
-    other = placed.where("component <> largest").select(
-        "bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "distance")))
-    limit = 1 - percent / 100 + 1e-9
-    return (placed.join(other, "bucket")
-            .where((F.col("component") != F.col("other_component"))
-                   & (F.abs(F.col("distance") - F.col("other_distance")) <= limit))
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-            .distinct())
+    searched = placed.join(mixed, "bucket").groupBy("id", "component").agg(
+        F.bool_or(F.col("component") != F.col("largest")).alias("odd"))
+    shingles = _rarest_shingles(stored(searched.join(texts, "id"), "mixed-texts"), words, percent)
+    other = shingles.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "left", "size")))
+    enough = ((100 + percent) * F.least("left", "other_left")
+              >= percent * (F.col("size") + F.col("other_size")))
+    return (shingles.where("odd").join(other, "shingle")
+            .where((F.col("component") != F.col("other_component")) & enough)
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())

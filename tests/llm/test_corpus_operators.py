@@ -93,6 +93,29 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_large_groups_of_edited_copies_keep_every_link(spark):
+    """Copies with so many changes that some are near each other, some only near a third, some near none."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(5000)]
+    texts = []
+    for changes in (3, 6, 9, 14):
+        base = rng.choices(words, k=150)
+        for _ in range(120):
+            copy = list(base)
+            for at in rng.sample(range(150), rng.randint(1, changes)):
+                copy[at] = rng.choice(words)
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(component))
+    assert 4 < len(set(component)) < len(texts) / 2
+
+
 def test_sketches_estimate_similarity():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(251, 1251, dtype=np.uint64)
     first, second, single = similarity_sketches([a, b, a[:1]], 1024)
