@@ -6,8 +6,9 @@ dropped, or entered, whichever is most probable, so a block is never kept agains
 ancestor or dropped from a kept one.
 
 The trees are trained on pages that mark their article. So that they learn more than that
-one mark, each training page is also used with its telling elements renamed and with side
-matter put into the article.
+one mark and the elements these pages happen to use, each training page is also used with its
+telling elements renamed or left without a name, with subheadings, lists, tables, quotations
+and captions among its paragraphs, and with side matter put into the article.
 """
 
 from __future__ import annotations
@@ -34,11 +35,18 @@ TRAINING_PAGES = 200
 #: What entering a subtree costs, so that it is done only where its parts clearly differ.
 ENTER_COST = 1.0
 
-_MAIN_NAMES = ("article-body", "content", "entry", "main", "post", "story-text")
+_MAIN_NAMES = ("article-body", "entry-content", "post", "story-text", "", "")
 _SIDE_NAMES = {"nav": ("menu", "navbar", "nav-links"), "footer": ("footer", "site-footer"),
                "header": ("header", "masthead"), "aside": ("sidebar", "widget")}
 _ADDED = ("comments", "related", "share", "newsletter form", "cookie notice", "ad", "sidebar",
           "author byline", "promo")
+#: What stands among the paragraphs of an article, with places for two short texts and a long one.
+_PARTS = ("<h2>{0}</h2>", "<ul><li>{0}</li><li>{1}</li><li>{2}</li></ul>", "<div>{2}</div>",
+          "<table><tr><th>{0}</th><th>{1}</th></tr><tr><td>{1}</td><td>{0}</td></tr></table>",
+          "<blockquote><p>{2}</p></blockquote>", "<pre>{1}</pre>", "<h3>{1}</h3><div><p>{2}</p></div>",
+          "<figure><img><figcaption>{1}</figcaption></figure>",
+          "<ol><li><a href=x>{0}</a></li><li>{1} <a href=x>{0}</a></li></ol>",
+          "<dl><dt>{0}</dt><dd>{2}</dd></dl>", "<section><h2>{0}</h2><p>{2}</p></section>")
 
 
 class BoostedTrees(NamedTuple):
@@ -63,22 +71,38 @@ class BoostedTrees(NamedTuple):
 
 
 def _variants(html: str) -> list[str]:
-    """A training page as it is, with its telling elements renamed, and with marked side matter
-    inside the article. ``data-side`` marks what is no main text there."""
+    """A training page as it is, and changed in ways that keep its main text known.
+    ``data-main`` and ``data-side`` mark what is main text and what is not."""
     seed = zlib.crc32(html.encode())
-    name = _MAIN_NAMES[seed % len(_MAIN_NAMES)]
-    renamed = re.sub(r"<(article|main)\b", rf'<div data-main="1" class="{name}"', html)
-    renamed = re.sub(r"</(article|main)>", "</div>", renamed)
-    for tag, names in _SIDE_NAMES.items():
-        renamed = renamed.replace(f"<{tag}>", f'<div class="{names[seed % len(names)]}">')
-        renamed = renamed.replace(f"</{tag}>", "</div>")
-    paragraphs = re.findall(r"<p>[^<]+", html)[:6] or ["<p>-"]
+
+    def with_part(paragraph: re.Match) -> str:
+        text = paragraph[1]
+        words, pick = text.split(), zlib.crc32(text.encode(), seed)
+        part = _PARTS[pick % len(_PARTS)].format(" ".join(words[:1 + pick % 4]),
+                                                 " ".join(words[2:4 + pick % 9]), text)
+        return f"{part}<p>{text}"
+
+    start = re.search("<(article|main)[ >]", html).start()
+    varied = html[:start] + re.sub("<p>([^<]+)", with_part, html[start:])
+    paragraphs = re.findall("<p>[^<]+", html)[:6] or ["<p>-"]
     added = "".join(
-        f'<{tag} data-side="1" class="{kind}">{"".join(paragraphs[:1 + (seed >> i) % 4])}</p></{tag}>'
+        f'<{tag} data-side="1" class="{kind}"><div class="{kind.split()[-1]}-content">'
+        f'{"".join(paragraphs[:1 + (seed >> i) % 4])}</p></div></{tag}>'
         for i, kind in enumerate(_ADDED) if (seed >> i) % 3 == 0
         for tag in ["section" if kind == "comments" else "div"])
-    return [html, renamed, re.sub("</article>", added + "</article>", html),
-            re.sub(r'(<div data-main="1"[^>]*>)', r"\1" + added.replace("\\", ""), renamed)]
+    side_inside = re.sub("</(article|main)>", lambda end: added + end[0], varied, count=1)
+
+    def renamed(page: str, name: str, tag: str) -> str:
+        page = re.sub(r"<(article|main)\b", f'<{tag} data-main="1" class="{name}"', page)
+        page = re.sub("</(article|main)>", f"</{tag}>", page)
+        for side, names in _SIDE_NAMES.items():
+            page = page.replace(f"<{side}>", f'<div class="{names[seed % len(names)]}">')
+            page = page.replace(f"</{side}>", "</div>")
+        return page
+
+    name = _MAIN_NAMES[seed % len(_MAIN_NAMES)]
+    return [html, varied, side_inside, renamed(html, name, "div"), renamed(side_inside, name, "div"),
+            renamed(varied, "", "td" if seed % 2 else "div")]
 
 
 def _labelled(html: str) -> Iterator[list[float]]:

@@ -29,15 +29,15 @@ SCOPES = frozenset("html body table ul ol dl article section div main aside nav
 #: Words in classes, ids and roles that name main text, and those that name what surrounds it.
 MAIN_TOKENS = frozenset("article body content entry main post story text".split())
 SIDE_TOKENS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent "
+    "ad ads advert advertisement aside banner breadcrumb breadcrumbs byline comment comments consent "
     "cookie cookies discussion disqus footer form header login masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted recommended related replies reply "
     "respond search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget"
     .split())
-TAGS = ("article", "main", "section", "div", "p", "ul", "li", "nav", "aside", "header", "footer",
-        "form", "h1")
+#: Elements that lay out a page, rather than a list or table within a text.
+BOXES = frozenset("article body div main section td".split())
 FEATURES = ("depth", "siblings", "place", "letters", "density", "links", "blocks", "main_tokens",
-            "side_tokens", "main_above", "side_above", "page_share", *TAGS)
+            "side_tokens", "main_above", "side_above", "page_share", "box_share", "box_links")
 
 
 class Block:
@@ -148,7 +148,8 @@ def parse_page(html: str | None) -> Page:
 
 def block_features(page: Page) -> list[list[float]]:
     """The values of ``FEATURES`` for each block. Sizes, links and tags are those of the whole
-    subtree; tokens count by themselves and on any ancestor."""
+    subtree; tokens count by themselves and on any ancestor; a block's box is the innermost
+    layout element around it. The header of a main text holds its title, so it is no side mark."""
     blocks = page.blocks
     size, links, tags = ([getattr(b, name) for b in blocks] for name in ("size", "links", "tags"))
     for i in range(len(blocks) - 1, 0, -1):
@@ -157,17 +158,21 @@ def block_features(page: Page) -> list[list[float]]:
         links[parent] += links[i]
         tags[parent] += tags[i]
     rows: list[list[float]] = []
-    depth: list[int] = []
+    depth, box, main, side = [0], [0], [0], [0]   # main and side count the marks from the root on
     for i, block in enumerate(blocks):
-        above = rows[block.parent] if i else None
-        depth.append(depth[block.parent] + 1 if i else 0)
-        main = len(block.tokens & MAIN_TOKENS) + (block.tag in ("article", "main"))
-        side = len(block.tokens & SIDE_TOKENS) + (
-            block.tag in ("nav", "aside", "footer", "header", "form"))
-        siblings = blocks[block.parent].children if i else 1
+        above = max(0, block.parent)
+        names = block.tokens | ({block.tag} - {"body"})
+        own_main = len(names & MAIN_TOKENS)
+        own_side = len(names & SIDE_TOKENS - ({"header"} if main[above] else set()))
+        if i:
+            depth.append(depth[above] + 1)
+            box.append(above if blocks[above].tag in BOXES else box[above])
+            main.append(main[above] + own_main)
+            side.append(side[above] + own_side)
+        siblings = blocks[above].children if i else 1
         rows.append([
             depth[i], siblings, block.place / max(1, siblings), math.log1p(size[i]),
-            size[i] / (1 + tags[i]), links[i] / max(1, size[i]), block.last - i, main, side,
-            above[7] + above[9] if above else 0, above[8] + above[10] if above else 0,
-            size[i] / max(1, size[0]), *(float(block.tag == t) for t in TAGS)])
+            size[i] / (1 + tags[i]), links[i] / max(1, size[i]), block.last - i, own_main, own_side,
+            main[above], side[above], size[i] / max(1, size[0]),
+            size[box[i]] / max(1, size[0]), links[box[i]] / max(1, size[box[i]])])
     return [[float(x) for x in row] for row in rows]
