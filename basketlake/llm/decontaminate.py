@@ -6,17 +6,20 @@ that one word (the prefix that a full match needs). A hit fixes where the window
 and end; what does not fit into the document is skipped, and the rest is compared word by
 word.
 
-Benchmark items are taken in blocks of bounded size, each broadcast in turn; documents are
-never shuffled for a single block.
+Spark tasks cut the items into windows. Equal windows of different items are one window with a
+list of items. Windows are taken in blocks of bounded size, each broadcast in turn; documents
+are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
@@ -24,7 +27,12 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 from basketlake.llm.stored import stored, with_columns, without
 from basketlake.llm.textops import IS_ALPHANUMERIC, byte_slices, words_of
 
-BLOCK_WORDS = 2_000_000
+#: About how many windows, counted once for each item that has them, a broadcast block holds.
+BLOCK_WINDOWS = 1_000_000
+#: Possible occurrences that are compared at a time.
+COMPARED = 500_000
+#: Documents in one batch, since each can list many items.
+BATCH_ROWS = 256
 
 
 class Windows(NamedTuple):
@@ -33,31 +41,47 @@ class Windows(NamedTuple):
     offset: np.ndarray    # where the rarest word stands in the window
     length: np.ndarray
     words: np.ndarray     # the words of each window, zeros behind a short one
-    item: np.ndarray      # number of the item that has the window
+    items: pa.ListArray   # ids of the items that have the window
 
 
-def _item_words(items: list[str | None]) -> list[np.ndarray]:
-    return [w.hashes[a:b] for piece in byte_slices(pa.array(items, pa.string()))
-            for w in [words_of(piece, IS_ALPHANUMERIC)]
-            for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
-
-
-def _windows(items: list[np.ndarray], frequency: dict[int, int], size: int) -> Windows:
-    rows = []
-    for number, words in enumerate(items):
-        counts = np.array([frequency.get(int(w), 0) for w in words])
-        for start in range(max(1, len(words) - size + 1) if len(words) else 0):
-            window = words[start:start + size]
-            offset = int(counts[start:start + size].argmin())
-            rows.append((window[offset], offset, len(window),
-                         np.pad(window, (0, size - len(window))), number))
-    rows.sort(key=lambda r: int(r[0]))
-    anchor = np.array([r[0] for r in rows], np.uint64)
-    anchors, first = np.unique(anchor, return_index=True)
-    return Windows(anchors, np.append(first, len(rows)), np.array([r[1] for r in rows], np.int64),
-                   np.array([r[2] for r in rows], np.int64),
-                   np.array([r[3] for r in rows], np.uint64).reshape(-1, size),
-                   np.array([r[4] for r in rows], np.int64))
+def _item_windows(benchmark: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
+    """The distinct windows of each item: ``words``, the hashes of its words, and ``item``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in byte_slices(batch.column(1)):
+                words = words_of(piece, IS_ALPHANUMERIC)
+                for i, (first, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+                    length = min(size, end - first)
+                    for start in range(first, end - length + 1 if length else first, 100_000):
+                        runs = np.lib.stride_tricks.sliding_window_view(
+                            words.hashes[start:min(end, start + 100_000 + length - 1)], length)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([run.tobytes() for run in runs], pa.binary()),
+                            pa.repeat(batch.column(0)[piece.first + i], len(runs))], ["words", "item"])
+
+    return benchmark.select(F.col(item_col).cast("string").alias("item"),
+                            F.col(text_col).alias("text")).mapInArrow(
+        cut, "words binary, item string").distinct()
+
+
+def _indexed(found: pa.Table, docs: DataFrame, text_col: str, size: int) -> Windows:
+    """A block of windows, to be looked up by the word of each that the documents use least."""
+    merged = found.group_by("words").aggregate([("item", "list")])
+    rows = merged["words"].to_pylist()
+    length = np.array([len(row) // 8 for row in rows], np.int64)
+    used = np.arange(size) < length[:, None]
+    words = np.zeros((len(rows), size), np.uint64)
+    words[used] = np.frombuffer(b"".join(rows), np.uint64)
+    vocabulary = np.unique(words[used])
+    count = np.full(words.shape, np.iinfo(np.int64).max)
+    count[used] = _count_words(docs, text_col, vocabulary)[np.searchsorted(vocabulary, words[used])]
+    offset = count.argmin(axis=1)
+    anchor = words[np.arange(len(rows)), offset]
+    order = np.argsort(anchor, kind="stable")
+    anchors, first = np.unique(anchor[order], return_index=True)
+    items = pa.concat_arrays([*merged["item_list"].chunks, pa.array([], pa.list_(pa.string()))])
+    return Windows(anchors, np.append(first, len(rows)), offset[order], length[order], words[order],
+                   items.take(pa.array(order)))
 
 
 def _occurrences(windows: Windows, hashes: np.ndarray,
@@ -69,8 +93,9 @@ def _occurrences(windows: Windows, hashes: np.ndarray,
     at = np.flatnonzero(windows.anchors[place] == hashes)
     text_end = np.repeat(bounds[1:], np.diff(bounds))
     text_start = np.repeat(bounds[:-1], np.diff(bounds))
+    possible = np.cumsum(np.diff(windows.bounds)[place[at]])
     starts, numbers = [], []
-    for at in np.array_split(at, len(at) // 100_000 + 1):
+    for at in np.split(at, np.flatnonzero(np.diff(possible // COMPARED)) + 1):
         low, high = windows.bounds[place[at]], windows.bounds[place[at] + 1]
         many = high - low
         within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
@@ -87,10 +112,11 @@ def _occurrences(windows: Windows, hashes: np.ndarray,
     return np.concatenate(starts), np.concatenate(numbers)
 
 
-def _count_words(docs: DataFrame, text_col: str, wanted: np.ndarray) -> dict[int, int]:
+def _count_words(docs: DataFrame, text_col: str, wanted: np.ndarray) -> np.ndarray:
     """How often all documents use each of the ``wanted`` words (sorted hashes)."""
+    counts = np.zeros(len(wanted), np.int64)
     if not len(wanted):
-        return {}
+        return counts
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,24 +131,24 @@ def _count_words(docs: DataFrame, text_col: str, wanted: np.ndarray) -> dict[int
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").sum("n")
-    return {int(wanted[word]): n for word, n in rows.collect()}
-
-
-def _blocks(benchmark: DataFrame, item_col: str,
-            text_col: str) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
-    """Items in blocks of at most about ``BLOCK_WORDS`` words, one block on the driver at a time."""
-    names, items, size, full = [], [], 0, False
-    rows = benchmark.select(F.col(item_col).cast("string"), text_col)
-    for name, text in rows.toLocalIterator():
-        words = _item_words([text])[0]
-        names.append(name)
-        items.append(words)
-        size += len(words)
-        if size >= BLOCK_WORDS:
-            yield names, items
-            names, items, size, full = [], [], 0, True
-    if items or not full:
-        yield names, items
+    found = rows.toDF("word", "n").toArrow()
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _item_lists(windows: Windows, found: list[np.ndarray], known: pa.Array | None) -> pa.ListArray:
+    """For each document the sorted ids of the items that have the windows ``found`` in it, or
+    that are ``known`` to be in it."""
+    none = pa.array([], pa.string())
+    lists = []
+    for i, numbers in enumerate(found):
+        ids = windows.items.take(pa.array(np.unique(numbers))).flatten() if len(numbers) else none
+        if known is not None:
+            ids = pa.concat_arrays([ids, pa.array(known[i].as_py(), pa.string())])
+        ids = ids.drop_null().unique()
+        lists.append(ids.take(pc.sort_indices(ids)) if len(ids) else none)
+    ends = np.cumsum([0, *map(len, lists)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([none, *lists]))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -137,19 +163,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     text has no words; an item without an id marks words but is not listed.
     """
     spark = docs.sparkSession
-    found = [StructField("n_words", LongType()),
-             StructField("n_hit", LongType()),
-             StructField("__hits", ArrayType(LongType())),
-             StructField("items", ArrayType(StringType()))]
+    fields = [StructField("n_words", LongType()),
+              StructField("n_hit", LongType()),
+              StructField("__hits", ArrayType(LongType())),
+              StructField("items", ArrayType(StringType()))]
+    windows = stored(_item_windows(benchmark, item_col, item_text_col, window_words), "windows")
+    n_blocks = max(1, math.ceil(windows.count() / BLOCK_WINDOWS))
     result = docs
-    for number, (names, items) in enumerate(_blocks(benchmark, item_col, item_text_col)):
-        vocabulary = np.unique(np.concatenate([*items, np.zeros(0, np.uint64)]))
-        shared = spark.sparkContext.broadcast((names, _windows(
-            items, _count_words(docs, text_col, vocabulary), window_words)))
+    for number in range(n_blocks):
+        block = windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(n_blocks)) == number)
+        shared = spark.sparkContext.broadcast(_indexed(block.toArrow(), docs, text_col, window_words))
 
         def match(batch: pa.RecordBatch, shared=shared, more=number > 0) -> list[pa.Array]:
-            names, windows = shared.value
-            n_words, hits, listed = [], [], []
+            windows = shared.value
+            n_words, hits, found = [], [], []
             for piece in byte_slices(batch[text_col]):
                 words = words_of(piece, IS_ALPHANUMERIC)
                 start, window = _occurrences(windows, words.hashes, words.bounds)
@@ -160,22 +187,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                     n_words.append(int(words.bounds[i + 1] - words.bounds[i]))
                     first = start[a:b] - words.bounds[i]
                     hits.append(_merged(first, first + windows.length[window[a:b]]))
-                    listed.append({names[k] for k in windows.item[window[a:b]].tolist()} - {None})
+                    found.append(window[a:b])
             if more:
-                for i, (old, had) in enumerate(zip(batch["__hits"].to_pylist(),
-                                                   batch["items"].to_pylist(), strict=True)):
+                for i, old in enumerate(batch["__hits"].to_pylist()):
                     both = np.array(old + hits[i], np.int64).reshape(-1, 2)
                     both = both[np.argsort(both[:, 0], kind="stable")]
                     hits[i] = _merged(both[:, 0], both[:, 1])
-                    listed[i] |= set(had)
             n_hit = [sum(x[1::2]) - sum(x[::2]) for x in hits]
             return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
                     pa.array(hits, pa.list_(pa.int64())),
-                    pa.array([sorted(x) for x in listed], pa.list_(pa.string()))]
+                    _item_lists(windows, found, batch["items"] if more else None)]
 
         if number:
             result = stored(result, "overlap")
-        result = with_columns(result, found, match)
+        result = with_columns(result, fields, match, most_rows=BATCH_ROWS)
 
     hit = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * min_percent)
     return without(result, ["__hits", "contaminated"]).withColumn("contaminated", hit)

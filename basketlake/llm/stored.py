@@ -30,11 +30,11 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 def with_columns(df: DataFrame, fields: list[StructField],
                  make: Callable[[pa.RecordBatch], list[pa.Array]],
-                 drop: list[str] | None = None) -> DataFrame:
+                 drop: list[str] | None = None, most_rows: int | None = None) -> DataFrame:
     """Add the columns that ``make`` computes from an Arrow batch of rows.
 
     Input columns called like a new one are replaced; ``drop`` names columns that only
-    ``make`` needs.
+    ``make`` needs. Batches are cut to ``most_rows`` where new columns can be large.
     """
     names = [f.name for f in fields]
     gone = {n.lower() for n in [*names, *(drop or [])]}
@@ -42,8 +42,10 @@ def with_columns(df: DataFrame, fields: list[StructField],
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch[f.name] for f in kept]
-                + make(batch), names=[f.name for f in kept] + names)
+            step = most_rows or max(1, batch.num_rows)
+            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+                yield pa.RecordBatch.from_arrays(
+                    [part[f.name] for f in kept]
+                    + make(part), names=[f.name for f in kept] + names)
 
     return df.mapInArrow(add, StructType([*kept, *fields]))
