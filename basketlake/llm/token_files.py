@@ -99,13 +99,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row for each document: ``doc_id``, ``start`` (tokens of all documents before it),
     ``n_tokens`` and ``tokens`` (little-endian 32-bit ids).
 
-    Tasks map the files into memory where the folder is mounted; on other file systems Spark
-    hands them the files' bytes."""
-    column = "path" if path.startswith(("file:", "/")) else "content"
-    files = (_files(spark, path, "tokens").select("file", F.col(column).alias("tokens"))
-             .join(_files(spark, path, "index").select("file", F.col(column).alias("index")), "file")
-             .join(F.broadcast(spark.read.parquet(f"{path}/bases")), "file")
-             .select("tokens", "index", "n_tokens", "base"))
+    Each file is read by a task of its own. Tasks map the files into memory where the folder is
+    mounted; on other file systems Spark hands them the files' bytes."""
+    bases = spark.read.parquet(f"{path}/bases")
+    tokens, index = _files(spark, path, "tokens"), _files(spark, path, "index")
+    place = tokens.select("path").first()
+    column = "path" if place and place["path"].startswith("file:") else "content"
+    files = (tokens.select("file", F.col(column).alias("tokens"))
+             .join(index.select("file", F.col(column).alias("index")), "file")
+             .join(F.broadcast(bases), "file")
+             .select("tokens", "index", "n_tokens", "base").repartition(max(1, bases.count())))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

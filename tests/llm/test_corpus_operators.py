@@ -163,6 +163,8 @@ def test_tokens_survive_files_and_packing(spark, docs, tmp_path):
     assert [np.frombuffer(r.tokens, "<u4").tolist() for r in read] == expected
     assert [r.start for r in read] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
     assert [x.tolist() for x in TokenFiles(path)] == expected
+    n_files = spark.read.parquet(f"{path}/bases").count()
+    assert read_token_files(spark, path).rdd.getNumPartitions() == n_files
 
     pieces = pack_documents(docs, TOKENIZER, size=64).orderBy("doc_id", "start").collect()
     packed = [[] for _ in expected]
