@@ -22,6 +22,7 @@ from basketlake.plans import (
 )
 from basketlake.schemas import SILVER
 from basketlake.session import new_run_dir
+from basketlake.sources.buckets import upsert_buckets
 from basketlake.sources.tables import (
     append_table, compact_table, create_or_load, erase_rows, overwrite_partitions,
     overwrite_table, read_table, replace_table, table_exists,
@@ -352,14 +353,12 @@ def orders_dynamic_partition_overwrite(spark: SparkSession, tables_dir: str,
 
 def product_upsert_batch(spark: SparkSession, tables_dir: str,
                          batch_date: str = "2026-06-29") -> DataFrame:
-    """Store silver products of the loads before ``batch_date``, then merge that
-    load's products in: matched rows replaced in full, new ones inserted."""
+    """Store silver products of the loads before ``batch_date``, then merge that load's products in:
+    matched rows replaced in full, new ones inserted. Only buckets with changed products are rewritten."""
     loads = bronze(spark, tables_dir, "product_loads")
     path = f"{new_run_dir(spark, 'silver')}/silver_products"
-    create_or_load(spark, silver.silver_products(_before(loads, batch_date)), path,
-                   "upsert_all", keys=["product_id"])
-    return create_or_load(spark, silver.silver_products(_on(loads, batch_date)), path,
-                          "upsert_all", keys=["product_id"])
+    upsert_buckets(silver.silver_products(_before(loads, batch_date)), path, ["product_id"])
+    return upsert_buckets(silver.silver_products(_on(loads, batch_date)), path, ["product_id"])
 
 
 def order_items_new_keys(spark: SparkSession, tables_dir: str,

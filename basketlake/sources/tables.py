@@ -28,12 +28,12 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     reader = spark.read.format(fmt)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    fs, at = _file_system(spark, path)
+    fs, at = file_system(spark, path)
     moved = f"{path.rstrip('/')}.moved"
     return reader.load(moved if not fs.exists(at(path)) and fs.exists(at(moved)) else path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system that holds ``path``, and a function that makes its paths."""
     make = spark._jvm.org.apache.hadoop.fs.Path
     return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
@@ -49,7 +49,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     were changing is undone or completed first, so only a table's writer may ask. Errors other than
     a missing folder are raised."""
     path = path.rstrip("/")
-    fs, at = _file_system(spark, path)
+    fs, at = file_system(spark, path)
     table, spare, moved = at(path), at(f"{path}.spare"), at(f"{path}.moved")
     if fs.exists(moved):
         _rename(fs, moved, spare if fs.exists(table) else table)
@@ -69,7 +69,7 @@ def replace_table(df: DataFrame, path: str,
     exists = table_exists(spark, path)
     before_change("write")
     df.write.mode("overwrite").parquet(f"{path}.spare")
-    fs, at = _file_system(spark, path)
+    fs, at = file_system(spark, path)
     if exists:
         before_change("move the old table away")
         _rename(fs, at(path), at(f"{path}.moved"))
@@ -91,7 +91,7 @@ def erase_rows(spark: SparkSession, path: str, keep: Callable[[DataFrame], DataF
     before, after = table.count(), keep(table).count()
     if after < before:
         replace_table(keep(table), path)
-    fs, at = _file_system(spark, path)
+    fs, at = file_system(spark, path)
     spare = f"{path.rstrip('/')}.spare"
     # An earlier run may have stopped before this step.
     if fs.exists(at(spare)) and not spark.read.schema(table.schema).parquet(spare).isEmpty():
