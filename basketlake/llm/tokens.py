@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 #: A space before more white space, or at the end, belongs to a run that is one word.
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
-_CACHED_WORDS = 500_000
+#: A cached word takes about 250 bytes of a worker.
+_CACHED_WORDS = 150_000
 _WORDS_AT_ONCE = 1000
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
