@@ -50,6 +50,17 @@ def test_fact_plan_broadcasts_dimensions_and_prunes_columns(spark):
     assert "ArrowEvalPython" not in plan
 
 
+def test_product_names_are_joined_after_the_shuffle_by_order(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # orders are too large to be broadcast
+    try:
+        plan = _plan(jobs.Silver(spark, data_dir("sf0.001")).fact())
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
