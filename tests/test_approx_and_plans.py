@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from basketlake import jobs
+from basketlake.operators.loads import append_new_keys
 from basketlake.plans import approx, gold
 from compare import data_dir
 
@@ -93,3 +94,15 @@ def test_top_k_rankings_are_limited_before_the_shuffle(spark):
         plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
         top = plan.split("Exchange")[0]
         assert "rank(" in plan and plan.count("WindowGroupLimit") >= 2 and "Window [rank" in top
+
+
+def test_new_keys_are_found_without_shuffling_the_stored_table(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large for Spark's own estimates
+    try:
+        rows = spark.range(9).select(F.col("id").alias("order_id"), F.col("id").alias("product_id"))
+        plan = _plan(append_new_keys(rows, rows, ["order_id", "product_id"], ["order_id"]))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "LeftSemi, BuildRight" in plan
