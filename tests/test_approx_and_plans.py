@@ -106,3 +106,21 @@ def test_new_keys_are_found_without_shuffling_the_stored_table(spark):
     finally:
         spark.conf.set(threshold, before)
     assert "BroadcastHashJoin" in plan and "LeftSemi, BuildRight" in plan
+
+
+def _shuffles(spark, build, key: str) -> int:
+    """How often the plan of the fact's analysis shuffles rows on ``key`` first, all tables being large."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fact = jobs.Silver(spark, data_dir("sf0.001")).fact(order_cols=("order_number",))
+        return _plan(build(fact)).count(f"Exchange hashpartitioning({key}#")
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_lines_are_shuffled_once_to_meet_their_order(spark):
+    from basketlake.plans import analytics
+    # Once for the lines and once for the orders.
+    assert _shuffles(spark, analytics.top_products_per_department, "order_id") == 2
