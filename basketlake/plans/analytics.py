@@ -47,15 +47,28 @@ def top_products_per_department(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def sales_rollup(fact: DataFrame) -> DataFrame:
     """Lines and distinct orders by (department, aisle), by department, and overall.
-    ``level`` is 2, 1, 0 for the three; rolled-up names are null."""
-    gid = F.grouping_id("department_name", "aisle_name")
-    return (fact.rollup("department_name", "aisle_name")
-                .agg(gid.alias("_gid"), _lines().alias("lines"),
-                     F.count_distinct("order_id").alias("orders"))
-                .select("department_name", "aisle_name",
-                        F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1)
-                         .otherwise(0).cast("int").alias("level"),
-                        "lines", "orders"))
+    ``level`` is 2, 1, 0 for the three; rolled-up names are null.
+
+    Within each order, the first line of the order, of each department and of each aisle is
+    marked. Distinct orders are then sums of marks, so lines are not repeated for each level.
+    """
+    names = ["department_name", "aisle_name"]
+    in_order = Window.partitionBy("order_id").orderBy(*names)
+    known = F.col("order_id").isNotNull()
+    order = known & (F.row_number().over(in_order) == 1)
+    department, aisle = (known & ~F.col(n).eqNullSafe(F.lag(n).over(in_order)) for n in names)
+    groups = (fact.select(*names, order.alias("_0"), (order | department).alias("_1"),
+                          (order | department | aisle).alias("_2"))
+                  .groupBy(*names).agg(_lines().alias("lines"),
+                                       *[F.count_if(F.col(f"_{i}")).alias(f"_{i}") for i in range(3)]))
+    gid = F.grouping_id(*names)
+    return (groups.rollup(*names)
+                  .agg(gid.alias("_gid"), F.sum("lines").alias("lines"),
+                       F.when(gid == 0, F.sum("_2")).when(gid == 1, F.sum("_1"))
+                        .otherwise(F.sum("_0")).alias("orders"))
+                  .select(*names, F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1)
+                                   .otherwise(0).cast("int").alias("level"),
+                          "lines", "orders"))
 
 
 def demand_heatmap(fact: DataFrame) -> DataFrame:

@@ -124,3 +124,14 @@ def test_lines_are_shuffled_once_to_meet_their_order(spark):
     from basketlake.plans import analytics
     # Once for the lines and once for the orders.
     assert _shuffles(spark, analytics.top_products_per_department, "order_id") == 2
+
+
+def test_rollup_counts_orders_without_another_shuffle_of_lines(spark):
+    from basketlake.plans import analytics
+    assert _shuffles(spark, analytics.sales_rollup, "order_id") == 2
+    fact = spark.createDataFrame(
+        [(1, "a", "x"), (1, "a", "y"), (1, "a", "x"), (1, None, None), (2, None, None), (2, "b", "x")],
+        "order_id long, department_name string, aisle_name string")
+    assert sorted(map(tuple, analytics.sales_rollup(fact).collect()), key=str) == sorted([
+        ("a", "x", 2, 2, 1), ("a", "y", 2, 1, 1), (None, None, 2, 2, 2), ("b", "x", 2, 1, 1),
+        ("a", None, 1, 3, 1), (None, None, 1, 2, 2), ("b", None, 1, 1, 1), (None, None, 0, 6, 2)], key=str)
