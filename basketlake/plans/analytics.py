@@ -328,21 +328,18 @@ def repeat_purchase_interval(fact: DataFrame, block: int = TIMELINE_BLOCK) -> Da
     of ``block`` order numbers and the gaps between consecutive blocks.
     """
     rows = (fact.filter(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
-                .select("user_id", "product_id", "order_id", "order_number",
+                .select("user_id", "product_id", "order_number",
                         F.floor(F.col("order_number") / F.lit(block)).alias("_block")))
     pair = ["user_id", "product_id"]
-    inside = Window.partitionBy(*pair, "_block").orderBy("order_number", "order_id")
-    inner = rows.select(*pair, (F.col("order_number")
-                                - F.lag("order_number").over(inside)).alias("gap"))
-    blocks = rows.groupBy(*pair, "_block").agg(F.min("order_number").alias("_lo"),
-                                                F.max("order_number").alias("_hi"))
-    across = blocks.select(*pair, (F.col("_lo") - F.lag("_hi").over(
-        Window.partitionBy(*pair).orderBy("_block"))).alias("gap"))
-    widest = inner.unionByName(across).groupBy(*pair).agg(F.max("gap").alias("_max"))
-    spans = rows.groupBy(*pair).agg(
-        (F.count(F.lit(1)) - 1).alias("_repeats"),
-        (F.max("order_number") - F.min("order_number")).alias("_span"))
-    per_pair = spans.join(widest, pair, "left")
+    inside = Window.partitionBy(*pair, "_block").orderBy("order_number")
+    blocks = (rows.withColumn("_gap", F.col("order_number") - F.lag("order_number").over(inside))
+              .groupBy(*pair, "_block").agg(
+                  _lines().alias("_n"), F.min("order_number").alias("_lo"),
+                  F.max("order_number").alias("_hi"), F.max("_gap").alias("_gap")))
+    across = F.col("_lo") - F.lag("_hi").over(Window.partitionBy(*pair).orderBy("_block"))
+    per_pair = blocks.withColumn("_gap", F.greatest("_gap", across)).groupBy(*pair).agg(
+        (F.sum("_n") - 1).alias("_repeats"),
+        (F.max("_hi") - F.min("_lo")).alias("_span"), F.max("_gap").alias("_max"))
     total_repeats = F.sum("_repeats")
     return per_pair.groupBy("product_id").agg(
         _lines().alias("shoppers"),

@@ -135,3 +135,8 @@ def test_rollup_counts_orders_without_another_shuffle_of_lines(spark):
     assert sorted(map(tuple, analytics.sales_rollup(fact).collect()), key=str) == sorted([
         ("a", "x", 2, 2, 1), ("a", "y", 2, 1, 1), (None, None, 2, 2, 2), ("b", "x", 2, 1, 1),
         ("a", None, 1, 3, 1), (None, None, 1, 2, 2), ("b", None, 1, 1, 1), (None, None, 0, 6, 2)], key=str)
+
+
+def test_repeat_intervals_shuffle_purchases_once_and_their_blocks_once(spark):
+    from basketlake.plans import analytics
+    assert _shuffles(spark, analytics.repeat_purchase_interval, "user_id") == 2
