@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.operators.joins import broadcast_if_small
+
 
 def baskets(fact: DataFrame) -> DataFrame:
     """One row per order: its distinct product ids, ascending."""
@@ -43,15 +45,19 @@ def counted_pairs(fact: DataFrame, min_orders: int, min_sold: int | None = None)
     """Product pairs in at least ``min_orders`` orders, with the orders of the pair and of
     each product. A pair is never more frequent than its rarer product, so the join only
     sees products that can still be part of a result: those in ``min_sold`` orders or more."""
-    lines = fact.select("order_id", "product_id").distinct()
-    sold = lines.groupBy("product_id").agg(F.count("*").alias("sold")).where(
-        F.col("sold") >= (min_sold or min_orders))
-    lines = lines.join(sold, "product_id")
-    first, second = (lines.select("order_id", F.col("product_id").alias(f"product_{x}"),
-                                  F.col("sold").alias(f"sold_{x}")) for x in "ab")
-    return (first.join(second, "order_id").where("product_a < product_b")
-            .groupBy("product_a", "product_b", "sold_a", "sold_b")
-            .agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
+    # Brought together by order once, for removing repeats and for the join.
+    lines = fact.select("order_id", "product_id").repartition("order_id").distinct()
+    sold = broadcast_if_small(lines.groupBy("product_id").agg(F.count("*").alias("sold")).where(
+        F.col("sold") >= (min_sold or min_orders)).persist())
+    lines = lines.join(sold.select("product_id"), "product_id", "left_semi")
+    first, second = (lines.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
+    pairs = (first.join(second, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+             .where(F.col("orders") >= min_orders))
+    for x in "ab":
+        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{x}"),
+                                       F.col("sold").alias(f"sold_{x}")), f"product_{x}")
+    return pairs
 
 
 def product_pair_counts(fact: DataFrame, min_orders: int = 50) -> DataFrame:
