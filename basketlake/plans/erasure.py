@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.joins import broadcast_if_small
 from basketlake.schemas import LANDED
 from basketlake.sources.csv import file_schema
 from basketlake.sources.tables import erase_rows, read_table, replace_table, table_exists
@@ -59,7 +60,8 @@ def erase_shoppers(spark: SparkSession, bronze: str, shoppers: DataFrame) -> dic
     request = f"{bronze}/orders_to_erase"
     if table_exists(spark, request):
         orders = orders.union(read_table(spark, request))
-    orders = replace_table(orders.distinct(), request)
+    # Few against all lines, so these need not be shuffled.
+    orders = broadcast_if_small(replace_table(orders.distinct(), request))
     counts = {}
     for name in TABLES:
         def keep(table: DataFrame, name: str = name) -> DataFrame:
