@@ -41,10 +41,10 @@ def read_bronze(spark: SparkSession, store: str, entity: str) -> DataFrame:
             .parquet(f"{store.rstrip('/')}/bronze/{entity}"))
 
 
-def _declared(name: str, loads: DataFrame) -> DataFrame:
+def _declared(name: str, loads: DataFrame, **how: bool) -> DataFrame:
     """A silver table built from its bronze history, with exactly its declared columns and types."""
     build = getattr(silver, f"silver_{name}")
-    return conform_to_dictionary(build(loads), SILVER[f"silver_{name}"])
+    return conform_to_dictionary(build(loads, **how), SILVER[f"silver_{name}"])
 
 
 def load_silver(spark: SparkSession, store: str) -> dict[str, DataFrame]:
@@ -62,7 +62,7 @@ def load_silver(spark: SparkSession, store: str) -> dict[str, DataFrame]:
             spark, _declared("products", b["products"]), f"{s}/silver_products", "upsert_all",
             keys=["product_id"]),
         "silver_order_items": create_or_load(
-            spark, _declared("order_items", b["order_products"]), f"{s}/silver_order_items",
+            spark, _declared("order_items", b["order_products"], by_order=True), f"{s}/silver_order_items",
             "append_new_keys", keys=["order_id", "product_id"],
             order_by=["load_date", "cart_position", "reordered"]),
     }
