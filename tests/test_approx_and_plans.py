@@ -140,3 +140,11 @@ def test_rollup_counts_orders_without_another_shuffle_of_lines(spark):
 def test_repeat_intervals_shuffle_purchases_once_and_their_blocks_once(spark):
     from basketlake.plans import analytics
     assert _shuffles(spark, analytics.repeat_purchase_interval, "user_id") == 2
+
+
+def test_lines_by_order_are_not_sorted_before_their_shuffle(spark):
+    s = jobs.Silver(spark, data_dir("sf0.001"))
+    plan = _plan(s.items_by_order)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+    assert s.items_by_order.exceptAll(s.order_items).isEmpty()
+    assert s.items_by_order.count() == s.order_items.count()
