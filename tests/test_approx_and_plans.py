@@ -148,3 +148,22 @@ def test_lines_by_order_are_not_sorted_before_their_shuffle(spark):
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
     assert s.items_by_order.exceptAll(s.order_items).isEmpty()
     assert s.items_by_order.count() == s.order_items.count()
+
+
+def test_touched_lines_are_found_without_shuffling_all(spark):
+    lines = spark.range(9).select(F.col("id").alias("order_id"), (F.col("id") % 3).alias("product_id"))
+    some = lines.where("order_id = 5")
+    found = gold.touched_lines(lines, some, lines.where("order_id = 7"))
+    assert "hashpartitioning" not in _shuffled_plan(spark, lambda: gold.touched_lines(lines, some, some))
+    assert sorted(r.order_id for r in found.collect()) == [1, 4, 5, 7]
+
+
+def _shuffled_plan(spark, build) -> str:
+    """The plan of a query whose tables Spark takes for large."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        return _plan(build())
+    finally:
+        spark.conf.set(threshold, before)
