@@ -167,3 +167,11 @@ def _shuffled_plan(spark, build) -> str:
         return _plan(build())
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_pairs_shuffle_lines_by_order_only(spark):
+    from basketlake.plans.mining import counted_pairs
+    lines = spark.range(9).select((F.col("id") % 2).alias("order_id"), F.col("id").alias("product_id"))
+    plan = _shuffled_plan(spark, lambda: counted_pairs(lines, 1))
+    assert "hashpartitioning(order_id" in plan
+    assert ", product_id" not in "".join(p.partition(")")[0] for p in plan.split("hashpartitioning(")[1:])
