@@ -175,3 +175,12 @@ def test_pairs_shuffle_lines_by_order_only(spark):
     plan = _shuffled_plan(spark, lambda: counted_pairs(lines, 1))
     assert "hashpartitioning(order_id" in plan
     assert ", product_id" not in "".join(p.partition(")")[0] for p in plan.split("hashpartitioning(")[1:])
+
+
+def test_models_score_stored_features(spark):
+    from basketlake.plans import learning
+    s = jobs.Silver(spark, data_dir("sf0.001"))
+    fact = s.fact(order_cols=("eval_set", "order_number", "is_first_order", "days_since_prior_order"))
+    for scored in (learning.next_order_gap_prediction(s.orders), learning.customer_segments(fact),
+                   learning.reorder_prediction(fact, s.orders)):
+        assert "Exchange" not in _plan(scored)
