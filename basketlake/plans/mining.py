@@ -1,19 +1,27 @@
 """Basket mining: frequent product sets, co-purchase counts and association rules.
 
-Sets of any size come from Spark ML's FP-growth (parallel FP-trees). Pairs need no trees: products
-sold in too few orders are dropped first, and the lines that are left are joined to themselves on
-the order. Every function reads its input more than once, so pass a stored fact.
+Orders are gathered into baskets and stored once. Pairs are listed basket by basket, after products
+sold in too few orders are dropped, and counted by Spark. Larger sets can only be frequent if all
+their pairs are; they are counted on baskets turned into bits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import combinations, groupby
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.joins import broadcast_if_small
+from basketlake.sources.tables import stored_once
+
+#: Room for the bits of the baskets that are looked at together, one for each basket and product.
+_BITS_AT_ONCE = 1 << 26
+_SETS_AT_ONCE = 1024
 
 
 def baskets(fact: DataFrame) -> DataFrame:
@@ -21,48 +29,96 @@ def baskets(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
 
 
-def _min_support_for_count(min_orders: int, total: int) -> float:
-    """Support threshold that admits exactly the sets in ``min_orders`` or more baskets
-    (FP-growth keeps sets whose count reaches ceil(support * total))."""
-    return max(min_orders - 0.5, 0.5) / total
+def _sold(stored: DataFrame, min_orders: int) -> DataFrame:
+    """``product_id`` and ``sold``, the baskets that hold it, if they are at least ``min_orders``."""
+    return (stored.select(F.explode("items").alias("product_id")).groupBy("product_id")
+            .agg(F.count("*").alias("sold")).where(F.col("sold") >= min_orders))
+
+
+def _counted_pairs(stored: DataFrame, min_orders: int, min_sold: int | None = None) -> DataFrame:
+    """Product pairs in at least ``min_orders`` baskets, with the baskets of the pair and of
+    each product. A pair is never more frequent than its rarer product, so only products that can
+    still be part of a result are paired: those in ``min_sold`` baskets or more."""
+    sold = broadcast_if_small(_sold(stored, min_sold or min_orders).persist())
+    of = {x: sold.select(F.col("product_id").alias(f"product_{x}"), F.col("sold").alias(f"sold_{x}"))
+          for x in "ab"}
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = (stored.select("items", F.posexplode("items").alias("place", "product_a"))
+             .join(of["a"].select("product_a"), "product_a", "left_semi")
+             .select("product_a", F.explode(later).alias("product_b"))
+             .join(of["b"].select("product_b"), "product_b", "left_semi")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+             .where(F.col("orders") >= min_orders))
+    return pairs.join(of["a"], "product_a").join(of["b"], "product_b")
 
 
-def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
-    """Every product set in at least ``min_support`` of baskets, with its basket count."""
-    b = baskets(fact)
-    total = b.count()
-    if total == 0:
-        return b.sparkSession.createDataFrame([], "items array<bigint>, freq bigint")
-    need = max(1, math.ceil(min_support * total - 1e-9))
-    sets = FPGrowth(itemsCol="items",
-                    minSupport=_min_support_for_count(need, total)).fit(b).freqItemsets
-    return (sets.filter(F.col("freq") >= need)
-                .select(F.array_sort("items").cast("array<bigint>").alias("items"),
-                        F.col("freq").cast("bigint").alias("freq")))
+def counted_pairs(fact: DataFrame, min_orders: int, min_sold: int | None = None) -> DataFrame:
+    """Product pairs in at least ``min_orders`` orders, of products in at least ``min_sold`` orders (or
+    as many), with the orders of the pair and of each product."""
+    return _counted_pairs(baskets(fact).select("items").persist(), min_orders, min_sold)
+
+
+def _larger_sets(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets of one more product all of whose parts are in ``sets``; everything ascends."""
+    known = set(sets)
+    return [(*a, b[-1]) for _, alike in groupby(sets, key=lambda s: s[:-1]) for a, b in combinations(alike, 2)
+            if all((*a[:i], *a[i + 1:], b[-1]) in known for i in range(len(a) - 1))]
+
+
+def _count_sets(ids: np.ndarray, sets: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the baskets that hold each of ``sets``, given by places in the ascending ``ids``."""
+    step = max(64, _BITS_AT_ONCE // len(ids))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                items = batch["items"].slice(start, step)
+                basket = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
+                product = items.flatten().to_numpy()
+                place = np.minimum(np.searchsorted(ids, product), len(ids) - 1)
+                wanted = ids[place] == product
+                held = np.zeros((len(ids), -(-len(items) // 64) * 64), bool)
+                held[place[wanted], basket[wanted]] = True
+                bits = np.packbits(held, axis=1).view(np.uint64)
+                for first in range(0, len(sets), _SETS_AT_ONCE):
+                    some = sets[first:first + _SETS_AT_ONCE]
+                    both = bits[some[:, 0]]
+                    for column in some.T[1:]:
+                        both &= bits[column]
+                    totals[first:first + _SETS_AT_ONCE] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sets))), pa.array(totals)], names=["place", "freq"])
+
+    return count
 
 
-def counted_pairs(fact: DataFrame, min_orders: int, min_sold: int | None = None) -> DataFrame:
-    """Product pairs in at least ``min_orders`` orders, with the orders of the pair and of
-    each product. A pair is never more frequent than its rarer product, so the join only
-    sees products that can still be part of a result: those in ``min_sold`` orders or more."""
-    # Brought together by order once, for removing repeats and for the join.
-    lines = fact.select("order_id", "product_id").repartition("order_id").distinct()
-    sold = broadcast_if_small(lines.groupBy("product_id").agg(F.count("*").alias("sold")).where(
-        F.col("sold") >= (min_sold or min_orders)).persist())
-    lines = lines.join(sold.select("product_id"), "product_id", "left_semi")
-    first, second = (lines.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
-    pairs = (first.join(second, "order_id").where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
-             .where(F.col("orders") >= min_orders))
-    for x in "ab":
-        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{x}"),
-                                       F.col("sold").alias(f"sold_{x}")), f"product_{x}")
-    return pairs
+def frequent_itemsets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Every product set in at least ``min_support`` of baskets, with its basket count.
+
+    The sets found pass through the driver, the baskets do not. A share of all baskets holds about
+    as many sets however many baskets there are.
+    """
+    stored = stored_once(baskets(fact).select("items"))
+    need = max(1, math.ceil(min_support * stored.count() - 1e-9))
+    found = [((r.product_id,), r.sold) for r in _sold(stored, need).collect()]
+    level = sorted(((r.product_a, r.product_b), r.orders) for r in _counted_pairs(stored, need).collect())
+    ids = np.array(sorted({product for pair, _ in level for product in pair}), np.int64)
+    while level:
+        found += level
+        wanted = _larger_sets([items for items, _ in level])
+        if not wanted:
+            break
+        counts = (stored.where(F.size("items") >= len(wanted[0]))
+                  .mapInArrow(_count_sets(ids, np.searchsorted(ids, np.array(wanted))), "place long, freq long")
+                  .groupBy("place").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= need))
+        level = sorted((wanted[r.place], r.freq) for r in counts.collect())
+    return fact.sparkSession.createDataFrame([(list(items), n) for items, n in found],
+                                             "items array<bigint>, freq bigint")
 
 
 def product_pair_counts(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders."""
-    return counted_pairs(fact, min_orders).select(
+    return _counted_pairs(stored_once(baskets(fact).select("items")), min_orders).select(
         F.col("product_a").cast("bigint").alias("product_a"),
         F.col("product_b").cast("bigint").alias("product_b"), "orders")
 
@@ -71,8 +127,9 @@ def association_rules(fact: DataFrame, min_orders: int = 50,
                       min_confidence: float = 0.1) -> DataFrame:
     """Single-product rules A -> C held by at least ``min_orders`` baskets, with
     support, confidence and lift over all baskets."""
-    total = F.lit(float(max(1, fact.select("order_id").distinct().count())))
-    pairs = counted_pairs(fact, min_orders)
+    stored = stored_once(baskets(fact).select("items"))
+    total = F.lit(float(max(1, stored.count())))
+    pairs = _counted_pairs(stored, min_orders)
     rules = pairs.select(F.explode(F.array(*(
         F.struct(F.col(f"product_{x}").cast("bigint").alias("antecedent"),
                  F.col(f"product_{y}").cast("bigint").alias("consequent"),

@@ -62,6 +62,19 @@ def test_frequent_itemsets_complete_and_closed_under_subsets(spark):
             assert not sub or sub in sets
 
 
+def test_sets_are_counted_on_bits_of_many_baskets(spark, monkeypatch):
+    monkeypatch.setattr(mining, "_BITS_AT_ONCE", 64)
+    monkeypatch.setattr(mining, "_SETS_AT_ONCE", 2)
+    rng = np.random.default_rng(3)
+    made_up = [sorted({*rng.integers(0, 8, 6).tolist(), 1 << 40}) for _ in range(150)] + [[]]
+    sets = list(itertools.combinations([0, 2, 5, 6, 1 << 40], 3))
+    ids = np.array([0, 2, 5, 6, 1 << 40])
+    baskets = spark.createDataFrame([(b,) for b in made_up], "items array<long>")
+    found = (baskets.mapInArrow(mining._count_sets(ids, np.searchsorted(ids, np.array(sets))), "place long, freq long")
+             .groupBy("place").agg(F.sum("freq")).collect())
+    assert {sets[r[0]]: r[1] for r in found} == {s: sum(set(s) <= set(b) for b in made_up) for s in sets}
+
+
 def _auc(pairs):
     pos = [p for p, y in pairs if y == 1]
     neg = [p for p, y in pairs if y == 0]
