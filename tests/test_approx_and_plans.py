@@ -177,6 +177,13 @@ def test_pairs_shuffle_lines_by_order_only(spark):
     assert ", product_id" not in "".join(p.partition(")")[0] for p in plan.split("hashpartitioning(")[1:])
 
 
+def test_rules_read_stored_baskets(spark):
+    from basketlake.plans import mining
+    lines = spark.range(9).select((F.col("id") % 2).alias("order_id"), F.col("id").alias("product_id"))
+    for count in (mining.association_rules, mining.product_pair_counts):
+        assert "hashpartitioning(order_id" not in _shuffled_plan(spark, lambda: count(lines, 1))
+
+
 def test_models_score_stored_features(spark):
     from basketlake.plans import learning
     s = jobs.Silver(spark, data_dir("sf0.001"))
