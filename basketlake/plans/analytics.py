@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.operators.joins import broadcast_if_small
 from basketlake.plans.gold import ORDER_FACT_CTES
 from basketlake.schemas import WEEKDAY_NAMES
 
@@ -195,13 +196,15 @@ def user_product_stats(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("reordered"), F.lit(0)).cast("bigint").alias("reorders"))
 
 
-def user_favorite_products(fact: DataFrame, k: int = 3) -> DataFrame:
-    """Each shopper's ``k`` most bought products, ties at the cut kept."""
-    counts = (fact.filter(F.col("user_id").isNotNull())
-                  .groupBy("user_id", "product_id", "product_name")
-                  .agg(_lines().alias("times_bought")))
+def user_favorite_products(purchases: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
+    """Each shopper's ``k`` most bought products, ties at the cut kept. Only these get their names,
+    from ``products``, so that no name is shuffled."""
+    counts = (purchases.filter(F.col("user_id").isNotNull())
+                  .groupBy("user_id", "product_id").agg(_lines().alias("times_bought")))
     w = Window.partitionBy("user_id").orderBy(F.col("times_bought").desc())
+    names = broadcast_if_small(products.select("product_id", "product_name").persist())
     return (counts.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
+                  .join(names, "product_id")
                   .select("user_id", "product_id", "product_name", "times_bought",
                           F.col("rank").cast("int").alias("rank")))
 

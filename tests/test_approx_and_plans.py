@@ -184,6 +184,12 @@ def test_rules_read_stored_baskets(spark):
         assert "hashpartitioning(order_id" not in _shuffled_plan(spark, lambda: count(lines, 1))
 
 
+def test_names_of_favourite_products_are_not_shuffled(spark):
+    plan = _shuffled_plan(spark, lambda: jobs.user_favorite_products(spark, data_dir("sf0.001")))
+    keys = [p.partition(")")[0] for p in plan.split("hashpartitioning(user_id")[1:]]
+    assert keys and "product_name" not in "".join(keys)
+
+
 def test_models_score_stored_features(spark):
     from basketlake.plans import learning
     s = jobs.Silver(spark, data_dir("sf0.001"))
