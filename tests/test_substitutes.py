@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlake import jobs
+from basketlake.operators import factor_ranking
 from basketlake.plans.substitutes import product_substitutes
 
 
@@ -56,3 +58,18 @@ def test_made_up_receipts(spark):
     best = {r.product_id: r.substitute_id for r in found.collect() if r.rank == 1}
     assert found.count() == 4 * 3 and (best[tea], best[coffee]) == (coffee, tea)
     assert product_substitutes(spark.createDataFrame([], "receipt_id long, product_id long")).isEmpty()
+
+
+def test_ranking_holds_narrow_vectors_and_few_shoppers_at_once(monkeypatch):
+    seen = []
+    merge = factor_ranking.merge_best
+    monkeypatch.setattr(factor_ranking, "merge_best", lambda tastes, *rest: (seen.append(len(tastes)), merge(tastes, *rest)))
+    vectors = pa.array([[float(i), 1.0] for i in range(2500)], pa.list_(pa.float32()))
+    products = factor_ranking._products(pa.table({"product_id": np.arange(2500), "traits": vectors}))
+    batch = pa.RecordBatch.from_pydict({
+        "user_id": np.arange(2500), "tastes": vectors, "ids": pa.array([[0]] * 2500),
+        "scores": pa.array([[-np.inf]] * 2500, pa.list_(pa.float32()))})
+    best = pa.Table.from_batches(factor_ranking._round(lambda: products)(iter([batch])))
+    assert products.traits.dtype == np.float32 and max(seen) <= factor_ranking.SHOPPERS_AT_ONCE
+    assert best["user_id"].to_pylist() == list(range(2500))
+    assert best["ids"].to_pylist()[1:] == [[2499]] * 2499
