@@ -235,3 +235,19 @@ def test_sentences_reach_word2vec_uncut(spark, monkeypatch):
     assert learning.product_embeddings(cart, size=4).count() == 50
     (longest, limit), = lengths
     assert longest == learning.SENTENCE_LENGTH + learning.CONTEXT <= limit
+
+
+def test_training_tasks_do_not_outnumber_the_cores(spark, monkeypatch):
+    tasks = []
+
+    class Watched(learning.Word2Vec):
+        def fit(self, sentences):
+            tasks.append(self.getNumPartitions())
+            return super().fit(sentences)
+
+    monkeypatch.setattr(learning, "Word2Vec", Watched)
+    monkeypatch.setattr(learning, "SENTENCES_PER_TASK", 1)
+    cart = spark.range(60).select((F.col("id") % 20).alias("order_id"), F.col("id").alias("product_id"),
+                                  F.col("id").alias("cart_position"))
+    assert learning.product_embeddings(cart, size=4).count() == 60
+    assert tasks == [spark.sparkContext.defaultParallelism]
