@@ -98,3 +98,10 @@ def test_a_load_refreshes_the_fact_by_its_own_lines(spark, monkeypatch):
         stored = spark.read.parquet(path).select(new.columns)
         assert stored.exceptAll(new).isEmpty() and new.exceptAll(stored).isEmpty()
     assert rebuilt[0][0].count() < new.count() / 2
+
+
+def test_purchases_are_the_lines_of_the_fact(spark):
+    s = jobs.Silver(spark, data_dir("odd"))
+    cols = ["order_id", "product_id", "user_id", "department_name", "eval_set"]
+    found, fact = s.purchases(*cols[2:]), s.fact(order_cols=("eval_set",)).select(cols)
+    assert found.columns == cols and found.exceptAll(fact).isEmpty() and fact.exceptAll(found).isEmpty()
