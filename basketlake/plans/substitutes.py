@@ -21,8 +21,8 @@ from basketlake.session import work_root
 #: Multiple of 64. The cosine is off by about one over its root.
 DIMENSIONS = 1024
 _COMPANIONS_AT_ONCE = 4096
-#: Products whose vectors pass through the driver together, about 70 MB, to every Python worker.
-_ROUND_PRODUCTS = 1 << 14
+#: Products whose vectors pass through the driver together, about 270 MB, to every Python worker.
+_ROUND_PRODUCTS = 1 << 15
 
 
 def directions(products: np.ndarray) -> np.ndarray:
@@ -69,8 +69,7 @@ def product_substitutes(receipts: DataFrame, min_receipts: int = 20, k: int = 5)
     """The ``k`` other products whose vectors lie closest to each product's, by cosine; of equal ones
     the smaller id comes first."""
     work_root(receipts.sparkSession)
-    vectors = product_vectors(receipts, min_receipts).select(
-        "product_id", F.col("vector").cast("array<float>").alias("vector")).checkpoint()
+    vectors = product_vectors(receipts, min_receipts).checkpoint()
     near = best_products(vectors.select(F.col("product_id").alias("user_id"), F.col("vector").alias("tastes")),
                          vectors.select("product_id", F.col("vector").alias("traits")), k + 1, _ROUND_PRODUCTS)
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
