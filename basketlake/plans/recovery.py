@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.sources.tables import read_table
+from basketlake.sources.tables import file_system, read_table, stored_files
 
 REPORT = ("table_name string, stops int, rows_before long, rows_after long, broken_reads long, "
           "wrong_reruns long")
@@ -37,23 +37,40 @@ def _stop_at(change: int) -> Callable[[str], None]:
     return before_change
 
 
+def _copies(table: DataFrame, folder: str) -> Callable[[str], str]:
+    """A function that puts an untouched copy of ``table`` in a new folder below ``folder``.
+
+    The copy used before is moved there if a rewrite has left all its files as they were, under
+    whatever name. Otherwise, the table is written again.
+    """
+    spark = table.sparkSession
+    fs, at = file_system(spark, folder)
+    files = None
+
+    def copy(name: str) -> str:
+        nonlocal files
+        path = f"{folder}/{name}"
+        for left in fs.listStatus(at(folder)) if files else ():
+            used = f"{folder}/{left.getPath().getName()}"
+            if stored_files(spark, used) == files and fs.rename(at(used), at(path)):
+                return path
+        table.write.parquet(path, compression="zstd")
+        files = stored_files(spark, path)
+        return path
+
+    return copy
+
+
 def interrupt_everywhere(table: DataFrame, folder: str, rewrite: Rewrite) -> tuple[int, ...]:
-    """Run ``rewrite`` on fresh copies of ``table`` below ``folder``, each time stopped one change later.
+    """Run ``rewrite`` on untouched copies of the stored ``table`` below ``folder``, each time stopped
+    one change later.
 
     Returns the number of stops, the rows before and after an undisturbed rewrite, the stops after
     which the table read neither as before nor as after it, and those after which a second run did not
     end in the undisturbed result. The last stop comes after all changes.
     """
     spark = table.sparkSession
-    original = f"{folder}/original"
-    table.write.parquet(original)
-    table = read_table(spark, original)
-    before = contents(table)
-
-    def copy(name: str) -> str:
-        table.write.parquet(f"{folder}/{name}")
-        return f"{folder}/{name}"
-
+    before, copy = contents(table), _copies(table, folder)
     changes: list[str] = []
     path = copy("undisturbed")
     rewrite(path, changes.append)
@@ -66,6 +83,6 @@ def interrupt_everywhere(table: DataFrame, folder: str, rewrite: Rewrite) -> tup
         except Stopped:
             pass
         broken += contents(read_table(spark, path)) not in (before, after)
-        rewrite(path, changes.append)
+        rewrite(path, lambda change: None)
         wrong += contents(read_table(spark, path)) != after
     return stop + 1, before[0], after[0], broken, wrong

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from basketlake.operators import dedup
 from basketlake.operators.cleaning import (
     fill_missing, flag_invalid_ints, flag_missing, label_codes,
 )
@@ -304,3 +305,16 @@ def test_itemsets_exactly_at_the_threshold(spark):
     fact = spark.range(100).selectExpr("id AS order_id", "IF(id < 7, 1, 2) AS product_id")
     assert {tuple(r["items"]): r.freq for r in frequent_itemsets(fact, 0.07).collect()} == {
         (1,): 7, (2,): 93}
+
+
+def test_few_duplicates_are_dropped_like_any_others(spark, monkeypatch):
+    """Small limits, so that hashes are sorted in several parts and compared in several groups."""
+    monkeypatch.setattr(dedup, "_SORTED_TOGETHER", 300)
+    monkeypatch.setattr(dedup, "_COMPARED_TOGETHER", 500)
+    rows = spark.range(0, 4000, 1, 5).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 = 1 THEN id % 1000 ELSE id END AS `at`",
+        "IF(id % 3 = 0 OR id % 2 = 0, NULL, 'x') AS `a.b`", "IF(id % 6 = 0, 0.0D, -0.0D) AS bits")
+    assert dedup.drop_few_duplicates(rows).columns == rows.columns
+    found = sorted(map(str, dedup.drop_few_duplicates(rows).selectExpr("at", "`a.b`").collect()))
+    assert found == sorted(map(str, dedup.drop_duplicates(rows).selectExpr("at", "`a.b`").collect()))
+    assert len(found) < 2700 and dedup.drop_few_duplicates(rows.limit(0)).isEmpty()

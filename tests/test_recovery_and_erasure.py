@@ -10,7 +10,7 @@ import pytest
 from basketlake import jobs
 from basketlake.plans.erasure import TABLES, erase_shoppers
 from basketlake.plans.recovery import Stopped, interrupt_everywhere
-from basketlake.sources.tables import read_table, replace_table
+from basketlake.sources.tables import append_table, compact_table, read_table, replace_table
 
 TABLES_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -51,6 +51,52 @@ def test_a_stopped_replacement_is_read_and_then_repaired(spark, tmp_path):
     assert replace_table(spark.range(5), path).count() == 5
 
 
+def test_a_stopped_compaction_goes_on_from_its_written_rows(spark, tmp_path):
+    path, changes = str(tmp_path / "table"), []
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (None, None)], "id long, name string")
+    append_table(rows, path)
+
+    def stop(change):
+        if change == "move the old table away":
+            raise Stopped(change)
+
+    with pytest.raises(Stopped):
+        compact_table(spark, path, stop)
+    assert read_table(spark, path).count() == 4
+    assert compact_table(spark, path, changes.append).count() == 3
+    assert "write" not in changes and len(changes) == 3
+    assert compact_table(spark, path, changes.append).count() == 3 and len(changes) == 3
+    append_table(rows, path)
+    assert compact_table(spark, path, changes.append).count() == 3 and changes[3] == "write"
+
+
+def test_rows_written_before_an_append_are_not_taken_for_the_compacted_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    append_table(spark.range(3), path)
+
+    def stop(change):
+        if change == "move the old table away":
+            raise Stopped(change)
+
+    with pytest.raises(Stopped):
+        compact_table(spark, path, stop)
+    append_table(spark.range(5), path)
+    assert sorted(r.id for r in compact_table(spark, path).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_the_drill_writes_an_unharmed_copy_only_once(spark, tmp_path):
+    """The rewrite adds a folder beside the table and leaves the table's own files alone."""
+    seen = []
+
+    def careful(path, before_change):
+        seen.append({f for f in os.listdir(path) if f.endswith(".parquet")})
+        before_change("write beside")
+        read_table(spark, path).write.mode("overwrite").parquet(f"{path}.beside")
+
+    assert interrupt_everywhere(spark.range(4), str(tmp_path / "drill"), careful) == (2, 4, 4, 0, 0)
+    assert all(files == seen[0] for files in seen)
+
+
 ORDERS = "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days_since_prior_order"
 
 
